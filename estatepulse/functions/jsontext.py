@@ -37,14 +37,21 @@ def _escape_unit(unit: Column) -> Column:
     )
 
 
+# Text that needs no escaping: printable ASCII except the quote and the backslash.
+PLAIN_TEXT = r"^[\x20\x21\x23-\x5B\x5D-\x7E]*$"
+
+
 def json_string(c: Column) -> Column:
-    """The JSON literal of a string column (``null`` for NULL)."""
+    """The JSON literal of a string column (``null`` for NULL).
+
+    Plain ASCII text is only quoted; other text goes through the per-unit escaping.
+    """
     hexed = F.hex(F.encode(c, "UTF-16BE"))
     units = F.transform(
         F.sequence(F.lit(0), (F.length(hexed) / 4 - 1).cast("int")),
         lambda i: _escape_unit(F.substring(hexed, i * 4 + 1, 4)),
     )
-    body = F.when(F.length(c) == 0, F.lit("")).otherwise(F.array_join(units, ""))
+    body = F.when(c.rlike(PLAIN_TEXT), c).otherwise(F.array_join(units, ""))
     return F.when(c.isNull(), F.lit("null")).otherwise(F.concat(F.lit('"'), body, F.lit('"')))
 
 

@@ -9,15 +9,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Characters treated as surrounding whitespace: ASCII controls TAB..CR and the
-# file/group/record/unit separators, space, NEL, no-break space, Ogham space,
-# the U+2000..U+200A spaces, line and paragraph separators, narrow no-break
-# space, medium mathematical space and ideographic space.
-WHITESPACE_CLASS = (
-    "[\\u0009-\\u000D\\u001C-\\u001F\\u0020\\u0085\\u00A0\\u1680"
-    "\\u2000-\\u200A\\u2028\\u2029\\u202F\\u205F\\u3000]"
+# Characters treated as surrounding whitespace, in code-point order: TAB, LF, VT,
+# FF, CR, the file/group/record/unit separators, space, NEL, no-break space,
+# Ogham space mark, the spaces U+2000..U+200A, line separator, paragraph
+# separator, narrow no-break space, medium mathematical space, ideographic space.
+WHITESPACE_CHARS = (
+    "\u0009\u000a\u000b\u000c\u000d\u001c\u001d\u001e\u001f\u0020\u0085\u00a0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
 )
-_EDGE_WHITESPACE = f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
 
 
 def as_col(c: str | Column) -> Column:
@@ -25,8 +25,12 @@ def as_col(c: str | Column) -> Column:
 
 
 def strip_text(c: str | Column) -> Column:
-    """Missing becomes '' and surrounding Unicode whitespace is removed."""
-    return F.regexp_replace(F.coalesce(as_col(c), F.lit("")), _EDGE_WHITESPACE, "")
+    """Missing becomes '' and surrounding Unicode whitespace is removed.
+
+    ``btrim`` with an explicit character set is a plain scan from both ends,
+    much cheaper than a regular expression on every cell.
+    """
+    return F.btrim(F.coalesce(as_col(c), F.lit("")), F.lit(WHITESPACE_CHARS))
 
 
 def is_blank(c: str | Column) -> Column:

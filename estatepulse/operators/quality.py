@@ -70,12 +70,19 @@ def p(col: str) -> str:
 def distinct_rows(raw: DataFrame) -> DataFrame:
     """Distinct raw rows with ``_copies``; NULL and '' count as the same text.
 
-    The raw columns keep their original text (NULL only if every copy had NULL).
+    A column is NULL in the result only if it was NULL in every copy. The
+    aggregation buffer holds only a count and booleans, so Spark keeps the fast
+    hash aggregate with map-side partial aggregation.
     """
     cols = raw.columns
-    keys = [null_as_empty(F.col(f"`{c}`")).alias(f"_k{i}") for i, c in enumerate(cols)]
-    aggs = [F.max(F.col(f"`{c}`")).alias(c) for c in cols] + [F.count(F.lit(1)).alias(COPIES)]
-    return raw.groupBy(*keys).agg(*aggs).drop(*[f"_k{i}" for i in range(len(cols))])
+    keys = [null_as_empty(F.col(f"`{c}`")).alias(c) for c in cols]
+    nulls = [F.min(F.col(f"`{c}`").isNull()).alias(f"_null{i}") for i, c in enumerate(cols)]
+    grouped = raw.groupBy(*keys).agg(F.count(F.lit(1)).alias(COPIES), *nulls)
+    restored = [
+        F.when(F.col(f"_null{i}"), F.lit(None).cast("string")).otherwise(F.col(f"`{c}`")).alias(c)
+        for i, c in enumerate(cols)
+    ]
+    return grouped.select(*restored, COPIES)
 
 
 def with_clean_columns(df: DataFrame, spec: SourceTable) -> DataFrame:
@@ -369,8 +376,9 @@ def validate(
 ) -> ValidationRun:
     """Applies every rule to the five raw tables, parents first.
 
-    ``materialize`` may persist or checkpoint each table's annotated rows before its
-    children read the accepted keys, cutting lineage on long runs.
+    ``materialize(df, table_name)`` may store each table's annotated rows (and
+    return them read back) before its children read the accepted keys, cutting
+    lineage on long runs.
     """
     ledgers: dict[str, DataFrame] = {}
     run = ValidationRun(ledgers=ledgers, run_id=run_id, period=period, raw=raw)
@@ -378,7 +386,7 @@ def validate(
         parent_keys = run.accepted_keys(spec.parent) if spec.parent else None
         ledger = finish_codes(annotate_rows(raw[spec.name], spec, period), spec, parent_keys)
         if materialize is not None:
-            ledger = materialize(ledger)
+            ledger = materialize(ledger, spec.name)
         ledgers[spec.name] = ledger
     return run
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from estatepulse.operators import profile as prof
 from estatepulse.plans.validation import run_validation
 from estatepulse.schema import SOURCES
-from estatepulse.session import new_run_folder
+from estatepulse.session import new_run_folder, written_tables
 from estatepulse.sources import manifest as MF
 from estatepulse.sources import staging as ST
 from estatepulse.sources.extracts import load_extracts
@@ -49,7 +49,7 @@ def file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 def typed_staging_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes staging as CSV, reads it back strictly typed and counts rows per table."""
     folder = new_run_folder(spark, "validation")
-    run = run_validation(spark, data_dir, materialize=lambda df: df.checkpoint())
+    run = run_validation(spark, data_dir, materialize=written_tables(spark, "ledgers"))
     ST.write_validation_outputs(run, folder, fmt="csv")
     frames = [
         ST.validate_typed(ST.read_staging(spark, folder, s.name, fmt="csv")).select(
@@ -63,7 +63,7 @@ def typed_staging_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def staging_quarantine_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the validation outputs twice into one folder and counts what it holds."""
     folder = new_run_folder(spark, "validation")
-    run = run_validation(spark, data_dir, materialize=lambda df: df.checkpoint())
+    run = run_validation(spark, data_dir, materialize=written_tables(spark, "ledgers"))
     ST.write_validation_outputs(run, folder)
     ST.write_validation_outputs(run, folder)
     frames = []

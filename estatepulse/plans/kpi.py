@@ -17,7 +17,7 @@ from estatepulse.operators import kpis as K
 from estatepulse.operators.quality import ValidationRun, validate_partial
 from estatepulse.plans.validation import _raw, run_validation
 from estatepulse.schema import DEFAULT_PERIOD, Period
-from estatepulse.session import new_run_folder
+from estatepulse.session import new_run_folder, written_tables
 from estatepulse.sources import curated
 from estatepulse.sources.extracts import load_extracts
 
@@ -67,7 +67,7 @@ def run_kpi_job(acc: Accepted, curated_path: str, period: Period = DEFAULT_PERIO
 
 def materialized(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> Accepted:
     """Accepted tables of a validation run whose annotated rows are checkpointed."""
-    run = run_validation(spark, data_dir, period=period, materialize=lambda df: df.checkpoint())
+    run = run_validation(spark, data_dir, period=period, materialize=written_tables(spark, "ledgers"))
     return Accepted.of(run)
 
 

@@ -14,7 +14,7 @@ from estatepulse.operators.quality import validate
 from estatepulse.plans import kpi, mart
 from estatepulse.plans.ingest import ingest
 from estatepulse.schema import DEFAULT_PERIOD, Period
-from estatepulse.session import new_run_folder, new_run_id
+from estatepulse.session import new_run_folder, new_run_id, written_tables
 from estatepulse.sources import curated
 from estatepulse.sources.mart_store import MartStore
 from estatepulse.sources.staging import read_staging, write_validation_outputs
@@ -29,7 +29,7 @@ def full_refresh(spark: SparkSession, data_dir: str, output_root: str | None = N
     """
     root = output_root or new_run_folder(spark, "refresh")
     raw, _manifest = ingest(spark, data_dir, f"{root}/manifest")
-    run = validate(raw, new_run_id(), period, materialize=lambda df: df.checkpoint())
+    run = validate(raw, new_run_id(), period, materialize=written_tables(spark, "ledgers"))
     write_validation_outputs(run, f"{root}/quality")
     staged = kpi.Accepted(
         **{name: read_staging(spark, f"{root}/quality", name) for name in kpi.KPI_TABLES}
@@ -101,7 +101,8 @@ def incremental_refresh(before: kpi.Accepted, after: kpi.Accepted, curated_path:
     of untouched keys are kept from the stored table.
     """
     spark = after.properties.sparkSession
-    touched = touched_property_months(before, after, period).checkpoint()
+    scratch = written_tables(spark, "incremental")
+    touched = scratch(touched_property_months(before, after, period), "touched")
     stored = curated.read_curated(spark, curated_path)
     affected = touched.select("property_id").distinct()
     fresh = kpi.compute_kpis(restrict(after, affected), period).join(touched, ["property_id", "month"], "left_semi")
@@ -110,8 +111,9 @@ def incremental_refresh(before: kpi.Accepted, after: kpi.Accepted, curated_path:
         stored.join(months, "month", "left_semi")
         .join(touched, ["property_id", "month"], "left_anti")
         .unionByName(fresh)
-        .checkpoint()
     )
+    # Stored before the month folders are replaced, since it reads some of them.
+    rewritten = scratch(rewritten, "rewritten")
     curated.overwrite_months(rewritten, curated_path)
     return curated.read_curated(spark, curated_path)
 
@@ -119,8 +121,8 @@ def incremental_refresh(before: kpi.Accepted, after: kpi.Accepted, curated_path:
 def incremental_kpi_refresh_from(spark: SparkSession, earlier: dict[str, DataFrame],
                                  combined: dict[str, DataFrame], period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Runs the earlier batch fully, then refreshes incrementally with the combined batches."""
-    before = kpi.Accepted.of(validate(earlier, new_run_id(), period, materialize=lambda df: df.checkpoint()))
-    after = kpi.Accepted.of(validate(combined, new_run_id(), period, materialize=lambda df: df.checkpoint()))
+    before = kpi.Accepted.of(validate(earlier, new_run_id(), period, materialize=written_tables(spark, "ledgers")))
+    after = kpi.Accepted.of(validate(combined, new_run_id(), period, materialize=written_tables(spark, "ledgers")))
     path = new_run_folder(spark, "curated") + "/property_month_kpis"
     curated.write_curated(kpi.compute_kpis(before, period), path)
     return incremental_refresh(before, after, path, period)

@@ -23,7 +23,7 @@ from estatepulse.operators.quality import (
     validate_partial,
 )
 from estatepulse.schema import DEFAULT_PERIOD, SOURCE_BY_NAME, SOURCES, Period
-from estatepulse.session import new_run_folder, new_run_id
+from estatepulse.session import new_run_folder, new_run_id, written_tables
 from estatepulse.sources.extracts import load_extracts
 from estatepulse.sources.staging import write_validation_outputs
 
@@ -187,7 +187,7 @@ def validate_sources(spark: SparkSession, data_dir: str, run_id: str | None = No
     three outputs and its children read them.
     """
     folder = output_folder or new_run_folder(spark, "validation")
-    run = run_validation(spark, data_dir, run_id, period, materialize=lambda df: df.checkpoint())
+    run = run_validation(spark, data_dir, run_id, period, materialize=written_tables(spark, "ledgers"))
     write_validation_outputs(run, folder)
     counts = prof.table_counts(run)
     checks.require_empty(

@@ -51,3 +51,25 @@ def new_run_folder(spark: SparkSession, label: str) -> str:
 def new_run_id() -> str:
     """Run identifier: the UTC start time in ISO form."""
     return dt.datetime.now(dt.timezone.utc).isoformat()
+
+
+class WrittenTables:
+    """Cuts lineage by writing intermediate tables to a folder and reading them back.
+
+    Used between job stages: the written Parquet is computed once, survives the
+    loss of executors, and downstream stages start from storage instead of
+    recomputing the whole lineage.
+    """
+
+    def __init__(self, folder: str):
+        self.folder = folder.rstrip("/")
+
+    def __call__(self, df, name: str):
+        path = f"{self.folder}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        return df.sparkSession.read.parquet(path)
+
+
+def written_tables(spark: SparkSession, label: str) -> WrittenTables:
+    """A ``WrittenTables`` in a fresh run folder under the shared folder."""
+    return WrittenTables(new_run_folder(spark, label))
