@@ -231,8 +231,8 @@ def in_period(df: DataFrame, period: Period) -> DataFrame:
 def occupancy_rank(facts: DataFrame, dim_property: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Properties ranked (dense, highest first, NULL last) by the mean of monthly occupancy rates.
 
-    The ranking window has no partition, but it sees one pre-aggregated row per
-    property, not the facts.
+    The rank is computed without gathering all properties in one task (see
+    ``with_dense_rank_desc``).
     """
     per_property = (
         in_period(facts, period)
@@ -245,10 +245,7 @@ def occupancy_rank(facts: DataFrame, dim_property: DataFrame, period: Period = D
             F.count("occupancy_rate").cast("long").alias("months_with_defined_rate"),
         )
     )
-    rank_key = F.round(F.col("average_monthly_occupancy"), 12)
-    ranked = per_property.withColumn(
-        "occupancy_rank", F.dense_rank().over(Window.orderBy(rank_key.desc_nulls_last())).cast("int")
-    )
+    ranked = with_dense_rank_desc(per_property, F.round(F.col("average_monthly_occupancy"), 12), "occupancy_rank")
     return ranked.select(
         "property_id",
         "property_name",
@@ -260,6 +257,38 @@ def occupancy_rank(facts: DataFrame, dim_property: DataFrame, period: Period = D
     ).orderBy("occupancy_rank", "property_id")
 
 
+def with_dense_rank_desc(df: DataFrame, key: Column, name: str) -> DataFrame:
+    """Adds a dense rank of ``key``, highest first, NULL last (all NULLs share one rank).
+
+    A window without partitioning would move every row to one task. Instead the
+    distinct key values are range-partitioned and sorted across the cluster; each
+    partition counts its values, a running sum of those per-partition counts (one
+    row per partition) gives each partition's offset, and a value's rank is its
+    partition offset plus its position inside the partition.
+    """
+    spark = df.sparkSession
+    keyed = df.withColumn("_rank_key", key)
+    values = keyed.select("_rank_key").distinct()
+    parts = max(1, spark.sparkContext.defaultParallelism)
+    ordered = values.repartitionByRange(parts, F.col("_rank_key").desc_nulls_last()).sortWithinPartitions(
+        F.col("_rank_key").desc_nulls_last()
+    )
+    positioned = ordered.select(
+        "_rank_key",
+        F.spark_partition_id().alias("_part"),
+        (F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))).alias("_pos"),
+    )
+    sizes = positioned.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.select(
+        "_part",
+        (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
+    ).fillna(0, ["_offset"])
+    ranks = positioned.join(F.broadcast(offsets), "_part").select(
+        "_rank_key", (F.col("_offset") + F.col("_pos") + 1).cast("int").alias(name)
+    )
+    return keyed.join(ranks, keyed["_rank_key"].eqNullSafe(ranks["_rank_key"])).drop("_rank_key")
+
+
 def rent_by_city(facts: DataFrame, dim_property: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
     return (
         in_period(facts, period)

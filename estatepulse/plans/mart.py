@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from estatepulse.operators import mart as M
 from estatepulse.plans import kpi
 from estatepulse.schema import DEFAULT_PERIOD, Period
-from estatepulse.session import new_run_folder
+from estatepulse.session import new_run_folder, written_tables
 from estatepulse.sources.mart_store import MartStore
 
 
@@ -46,11 +46,36 @@ def merge(target: Mart, accepted_properties: DataFrame, kpis: DataFrame) -> Mart
 
 
 def merged_mart(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> Mart:
-    """The merged mart as a lazy plan (no writes, no checks), for reports."""
+    """The merged mart as a lazy plan (no writes, no checks)."""
     acc = kpi.accepted(spark, data_dir, period=period)
     return merge(existing_mart(spark, data_dir), acc.properties, kpi.compute_kpis(acc, period))
 
 
+def stored_inputs(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD):
+    """Validation ledgers and this run's KPI rows, each computed once and written to the shared folder."""
+    acc = kpi.materialized(spark, data_dir, period)
+    kpis = written_tables(spark, "kpis")(kpi.compute_kpis(acc, period), "property_month_kpis")
+    return acc, kpis
+
+
+def staged_mart(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> Mart:
+    """This run's merged mart written as an unpublished version and read back."""
+    acc, kpis = stored_inputs(spark, data_dir, period)
+    store = MartStore(spark, new_run_folder(spark, "mart"))
+    version = store.stage(merge(existing_mart(spark, data_dir), acc.properties, kpis).as_dict())
+    return Mart(*(store.read(name, version) for name in ("dim_property", "dim_month", "fact_property_month")))
+
+
+def published_mart(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> Mart:
+    """Runs the mart load (merge, check, publish) and returns the published tables.
+
+    Reports read the published mart, as they would after a scheduled load.
+    """
+    acc, kpis = stored_inputs(spark, data_dir, period)
+    store = MartStore(spark, new_run_folder(spark, "mart"))
+    return run_load(spark, existing_mart(spark, data_dir), acc.properties, kpis, store)
+
+
 def run_load(spark: SparkSession, target: Mart, accepted_properties: DataFrame, kpis: DataFrame,
              store: MartStore) -> Mart:
     """Merges, writes a new version, checks every constraint on it and only then publishes it."""
@@ -101,34 +126,34 @@ def upsert_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_mart_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
-    merged = merged_mart(spark, data_dir)
+    merged = staged_mart(spark, data_dir)
     return M.check_mart_constraints(merged.dim_property, merged.dim_month, merged.facts)
 
 
 def portfolio_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.portfolio_dashboard(merged_mart(spark, data_dir).facts)
+    return M.portfolio_dashboard(published_mart(spark, data_dir).facts)
 
 
 def occupancy_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    merged = merged_mart(spark, data_dir)
-    return M.occupancy_rank(merged.facts, merged.dim_property)
+    published = published_mart(spark, data_dir)
+    return M.occupancy_rank(published.facts, published.dim_property)
 
 
 def rent_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
-    merged = merged_mart(spark, data_dir)
-    return M.rent_by_city(merged.facts, merged.dim_property)
+    published = published_mart(spark, data_dir)
+    return M.rent_by_city(published.facts, published.dim_property)
 
 
 def sla_by_property(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.sla_by_property(merged_mart(spark, data_dir).facts)
+    return M.sla_by_property(published_mart(spark, data_dir).facts)
 
 
 def energy_above_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.energy_above_portfolio(merged_mart(spark, data_dir).facts)
+    return M.energy_above_portfolio(published_mart(spark, data_dir).facts)
 
 
 def dashboard_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.dashboard_report(merged_mart(spark, data_dir).facts)
+    return M.dashboard_report(published_mart(spark, data_dir).facts)
 
 
 def reconcile_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,4 +213,4 @@ def export_reports(spark: SparkSession, mart: Mart, folder: str, period: Period
 
 def report_export(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_run_folder(spark, "reports")
-    return export_reports(spark, merged_mart(spark, data_dir), folder)
+    return export_reports(spark, published_mart(spark, data_dir), folder)
