@@ -25,6 +25,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -50,6 +51,7 @@ COPIES = "_copies"
 ROW_CODES = "_codes_row"
 FIRST_CODES = "_codes_first"
 COPY_CODES = "_codes_copy"
+ACCEPTED = "_accepted"
 
 
 def t(col: str) -> str:
@@ -149,17 +151,34 @@ def row_rules(spec: SourceTable, period: Period) -> list[tuple[str, Column]]:
     return rules
 
 
-def code_array(rules: list[tuple[str, Column]]) -> Column:
-    """Array of the codes whose condition holds; NULL conditions count as false."""
-    if not rules:
-        return F.array().cast("array<string>")
-    return F.array_compact(F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(code)) for code, cond in rules]))
+def flag(code: str) -> str:
+    """Name of the boolean column telling whether a row earns ``code``."""
+    return f"_f_{code}"
+
+
+def joined_codes(codes) -> Column:
+    """The ';'-joined codes whose flag column is true, ascending by text.
+
+    Each code appears once in the list, so walking the codes in sorted order
+    gives the sorted, distinct listing directly; ``concat_ws`` skips the NULLs of
+    codes not earned, all in generated code without array functions.
+    """
+    ordered = sorted(set(codes))
+    if not ordered:
+        return F.lit("")
+    return F.concat_ws(";", *[F.when(F.col(flag(c)), F.lit(c)) for c in ordered])
+
+
+def any_flag(codes) -> Column:
+    return reduce(lambda a, b: a | b, [F.col(flag(c)) for c in codes], F.lit(False))
 
 
 def annotate_rows(raw: DataFrame, spec: SourceTable, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """Distinct rows with clean columns and the array of row-level codes."""
+    """Distinct rows with clean columns, one flag per row-level code and their listing."""
     d = with_clean_columns(distinct_rows(raw), spec)
-    return d.withColumn(ROW_CODES, code_array(row_rules(spec, period)))
+    rules = row_rules(spec, period)
+    d = d.select("*", *[F.coalesce(cond, F.lit(False)).alias(flag(code)) for code, cond in rules])
+    return d.withColumn(ROW_CODES, joined_codes([code for code, _ in rules]))
 
 
 # ---------------------------------------------------------------------------
@@ -218,36 +237,45 @@ def overlap_flags(candidates: DataFrame) -> DataFrame:
 
 
 def finish_codes(d: DataFrame, spec: SourceTable, parent_keys: DataFrame | None) -> DataFrame:
-    """Adds the final code arrays of the first copy and of the other copies."""
+    """Adds the code listings of the first copy and of the other copies, and ``_accepted``."""
+    row_codes = [c[len(flag("")):] for c in d.columns if c.startswith(flag(""))]
     d = _shared_key_flag(d, [F.col(t(spec.id_column))], "_dup_id")
     if spec.name == "meter_readings":
         d = _shared_key_flag(d, [F.col(t("unit_id")), unit_month_key(d)], "_dup_unit_month")
     d = with_parent_check(d, spec, parent_keys)
 
-    fk_code = C.UNKNOWN_PROPERTY if spec.name == "units" else C.UNKNOWN_UNIT
-    fk = code_array([(fk_code, ~F.col("_fk_ok"))] if spec.parent else [])
-    multi_rules = [(C.DUPLICATE_ID, F.col("_dup_id").isNotNull())]
+    extra = {C.DUPLICATE_ID: F.col("_dup_id").isNotNull()}
+    fk_codes = []
+    if spec.parent:
+        fk_code = C.UNKNOWN_PROPERTY if spec.name == "units" else C.UNKNOWN_UNIT
+        fk_codes = [fk_code]
+        extra[fk_code] = ~F.col("_fk_ok")
     if spec.name == "meter_readings":
-        multi_rules.append((C.DUPLICATE_UNIT_MONTH, F.col("_dup_unit_month").isNotNull()))
-    d = d.withColumn("_codes_pre", F.concat(F.col(ROW_CODES), fk, code_array(multi_rules)))
+        extra[C.DUPLICATE_UNIT_MONTH] = F.col("_dup_unit_month").isNotNull()
+    d = d.select("*", *[cond.alias(flag(code)) for code, cond in extra.items()])
+    first_codes = row_codes + list(extra)
 
     if spec.name == "leases":
-        candidates = d.filter(F.size("_codes_pre") == 0)
-        flags = overlap_flags(candidates)
+        d = d.withColumn("_any_pre", any_flag(first_codes))
+        flags = overlap_flags(d.filter(~F.col("_any_pre")))
         cond = (d[t("unit_id")] == flags["_unit"]) & (d[p("start_date")] == flags["_start"])
         d = d.join(flags, cond, "left").drop("_unit", "_start")
-        overlap = code_array(
-            [(C.OVERLAPPING_LEASE, (F.size("_codes_pre") == 0) & F.col("_overlaps").isNotNull())]
-        )
-        d = d.withColumn("_codes_pre", F.concat(F.col("_codes_pre"), overlap)).drop("_overlaps")
-
-    first = F.array_sort(F.array_distinct(F.col("_codes_pre")))
-    copy = F.array_sort(F.array_distinct(F.concat(F.col(ROW_CODES), fk, F.array(F.lit(C.EXACT_DUPLICATE)))))
-    return (
-        d.withColumn(FIRST_CODES, first)
-        .withColumn(COPY_CODES, copy)
-        .drop("_codes_pre", "_dup_id", "_dup_unit_month", "_fk_ok")
+        d = d.withColumn(flag(C.OVERLAPPING_LEASE), ~F.col("_any_pre") & F.col("_overlaps").isNotNull())
+        first_codes.append(C.OVERLAPPING_LEASE)
+
+    d = d.withColumn(flag(C.EXACT_DUPLICATE), F.lit(True))
+    copy_codes = row_codes + fk_codes + [C.EXACT_DUPLICATE]
+    # ``_accepted`` is a plain boolean so a stored ledger can skip row groups on it.
+    out = d.select(
+        "*",
+        joined_codes(first_codes).alias(FIRST_CODES),
+        joined_codes(copy_codes).alias(COPY_CODES),
+        (~any_flag(first_codes)).alias(ACCEPTED),
     )
+    # Downstream steps read the parsed values, not the trimmed text they came from.
+    helpers = ["_dup_id", "_dup_unit_month", "_fk_ok", "_any_pre", "_overlaps", ROW_CODES]
+    helpers += [t(c) for c in spec.date_columns + spec.number_columns]
+    return out.drop(*[c for c in out.columns if c.startswith(flag("")) or c in helpers])
 
 
 # ---------------------------------------------------------------------------
@@ -307,24 +335,24 @@ class ValidationRun:
     def accepted(self, table: str) -> DataFrame:
         """Accepted rows, trimmed and typed (one per distinct raw row without codes)."""
         ledger = self.ledgers[table]
-        return ledger.filter(F.size(FIRST_CODES) == 0).select(*typed_columns(self.spec(table)))
+        return ledger.filter(F.col(ACCEPTED)).select(*typed_columns(self.spec(table)))
 
     def accepted_keys(self, table: str) -> DataFrame:
         spec = self.spec(table)
-        return self.ledgers[table].filter(F.size(FIRST_CODES) == 0).select(F.col(t(spec.id_column)).alias("key"))
+        return self.ledgers[table].filter(F.col(ACCEPTED)).select(F.col(t(spec.id_column)).alias("key"))
 
     def code_counts(self, table: str) -> DataFrame:
         """Per distinct row and code: how many raw rows carry it (``_copies`` column)."""
         spec = self.spec(table)
         ledger = self.ledgers[table]
-        first = ledger.select(
+        first = ledger.filter(~F.col(ACCEPTED)).select(
             F.col(spec.id_column).alias("record_id"),
-            F.explode(FIRST_CODES).alias("reason_code"),
+            F.explode(F.split(FIRST_CODES, ";")).alias("reason_code"),
             F.lit(1).cast("long").alias(COPIES),
         )
         later = ledger.filter(F.col(COPIES) > 1).select(
             F.col(spec.id_column).alias("record_id"),
-            F.explode(COPY_CODES).alias("reason_code"),
+            F.explode(F.split(COPY_CODES, ";")).alias("reason_code"),
             (F.col(COPIES) - 1).alias(COPIES),
         )
         return first.unionByName(later).withColumn("table_name", F.lit(table))
@@ -333,14 +361,14 @@ class ValidationRun:
         """Quarantined rows as (original columns, reason_code, run_id, _copies)."""
         ledger = self.ledgers[table]
         raw_cols = [c for c in ledger.columns if not c.startswith("_")]
-        first = ledger.filter(F.size(FIRST_CODES) > 0).select(
+        first = ledger.filter(~F.col(ACCEPTED)).select(
             *raw_cols,
-            F.array_join(FIRST_CODES, ";").alias("reason_code"),
+            F.col(FIRST_CODES).alias("reason_code"),
             F.lit(1).cast("long").alias(COPIES),
         )
         later = ledger.filter(F.col(COPIES) > 1).select(
             *raw_cols,
-            F.array_join(COPY_CODES, ";").alias("reason_code"),
+            F.col(COPY_CODES).alias("reason_code"),
             (F.col(COPIES) - 1).alias(COPIES),
         )
         return first.unionByName(later).withColumn("run_id", F.lit(self.run_id))
@@ -352,7 +380,7 @@ class ValidationRun:
     def table_counts(self, table: str) -> DataFrame:
         """input, accepted, quarantined and exact-duplicate row counts of one table."""
         ledger = self.ledgers[table]
-        has_codes = F.size(FIRST_CODES) > 0
+        has_codes = ~F.col(ACCEPTED)
         if table == "work_orders":
             retained = F.count_if(~has_codes & F.col(p("response_hours")).isNull())
         else:
@@ -392,7 +420,11 @@ def validate(
 
 
 def validate_partial(
-    raw: dict[str, DataFrame], tables: list[str], run_id: str = "", period: Period = DEFAULT_PERIOD
+    raw: dict[str, DataFrame],
+    tables: list[str],
+    run_id: str = "",
+    period: Period = DEFAULT_PERIOD,
+    materialize=None,
 ) -> ValidationRun:
     """Validates only ``tables`` and the parents they need."""
     needed: set[str] = set()
@@ -409,5 +441,8 @@ def validate_partial(
         if spec.name not in needed:
             continue
         parent_keys = run.accepted_keys(spec.parent) if spec.parent else None
-        ledgers[spec.name] = finish_codes(annotate_rows(subset[spec.name], spec, period), spec, parent_keys)
+        ledger = finish_codes(annotate_rows(subset[spec.name], spec, period), spec, parent_keys)
+        if materialize is not None:
+            ledger = materialize(ledger, spec.name)
+        ledgers[spec.name] = ledger
     return run

@@ -41,8 +41,14 @@ class Accepted:
 
 
 def accepted(spark: SparkSession, data_dir: str, tables=None, period: Period = DEFAULT_PERIOD) -> Accepted:
+    """Accepted rows of ``tables`` (and their parents) from a validation run.
+
+    Each table's annotated rows are written to the shared folder once, so the
+    KPI stages start from storage instead of repeating the validation lineage
+    for every use of a parent table.
+    """
     needed = tables or KPI_TABLES
-    run = validate_partial(_raw(spark, data_dir), needed, period=period)
+    run = validate_partial(_raw(spark, data_dir), needed, period=period, materialize=written_tables(spark, "ledgers"))
     values = {name: (run.accepted(name) if name in run.ledgers else None) for name in KPI_TABLES}
     return Accepted(**values)
 

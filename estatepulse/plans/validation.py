@@ -56,7 +56,7 @@ def row_findings(spark: SparkSession, data_dir: str, family: tuple[str, ...], ta
             d.select(
                 F.lit(name).alias("table_name"),
                 F.col(spec.id_column).alias("record_id"),
-                F.explode(ROW_CODES).alias("reason_code"),
+                F.explode(F.split(ROW_CODES, ";")).alias("reason_code"),
                 F.col(COPIES),
             ).filter(F.col("reason_code").isin(*family))
         )
