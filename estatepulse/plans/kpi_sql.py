@@ -119,3 +119,64 @@ FROM kpis GROUP BY month ORDER BY month
 )
 
 DIM_MONTH_SQL = with_kpis("SELECT DISTINCT month FROM kpis")
+
+ENTITY_MONTH_SPINE_SQL = with_kpis(
+    """
+SELECT 'unit' AS grain, u.unit_id AS entity_id, u.property_id, m.month, m.month_end
+FROM u_acc u CROSS JOIN months m WHERE u.active = 1
+UNION ALL
+SELECT 'property', p.property_id, p.property_id, m.month, m.month_end FROM p_acc p CROSS JOIN months m
+"""
+)
+
+ATTACH_PROPERTY_MONTH_SQL = with_kpis(
+    """
+SELECT 'work_orders' AS source, w.work_order_id AS record_id, w.unit_id, u.property_id,
+       CAST(date_trunc('month', w.opened_date) AS DATE) AS month
+FROM w_acc w LEFT JOIN u_acc u USING (unit_id)
+UNION ALL
+SELECT 'meter_readings', r.reading_id, r.unit_id, u.property_id, CAST(date_trunc('month', r.reading_month) AS DATE)
+FROM r_acc r LEFT JOIN u_acc u USING (unit_id)
+"""
+)
+
+JOIN_KPIS_SQL = with_kpis("SELECT * FROM joined")
+
+KPI_RATES_SQL = with_kpis(
+    "SELECT property_id, month, occupancy_rate, sla_compliance_rate, energy_intensity_kwh_sqm FROM kpis"
+)
+
+CURATED_SCAN_SQL = with_kpis(
+    """
+SELECT property_id, month, total_units, occupied_units, earned_monthly_rent_usd, energy_kwh, occupancy_rate
+FROM kpis
+"""
+)
+
+CATALOG_REGISTER_SQL = with_kpis("SELECT month, count(*) AS row_count FROM kpis GROUP BY month")
+
+CHECK_KPI_OUTPUT_SQL = with_kpis(
+    """
+SELECT (SELECT count(*) FROM kpis) AS row_count,
+       (SELECT count(*) * 6 FROM p_acc) AS expected_rows,
+       (SELECT count(*) FROM (SELECT DISTINCT property_id, month FROM kpis)) AS distinct_keys,
+       (SELECT count(*) FROM kpis WHERE occupancy_rate < 0 OR occupancy_rate > 1) AS bad_occupancy_rates,
+       (SELECT count(*) FROM kpis WHERE sla_compliance_rate < 0 OR sla_compliance_rate > 1) AS bad_sla_rates,
+       (SELECT count(*) FROM kpis) = (SELECT count(*) * 6 FROM p_acc)
+         AND (SELECT count(*) FROM (SELECT DISTINCT property_id, month FROM kpis)) = (SELECT count(*) * 6 FROM p_acc)
+         AND (SELECT count(*) FROM kpis WHERE occupancy_rate < 0 OR occupancy_rate > 1
+              OR sla_compliance_rate < 0 OR sla_compliance_rate > 1) = 0 AS passed
+"""
+)
+
+# check_snapshot_overlap: raw leases of active accepted units with a parseable start and
+# a blank or parseable end, counted per unit and month end they cover.
+CHECK_SNAPSHOT_OVERLAP_SQL = with_kpis(
+    """
+SELECT c.unit_id, m.month, count(*) AS lease_count
+FROM (SELECT t_unit AS unit_id, s, e FROM l2 WHERE s IS NOT NULL AND (t_end = '' OR e IS NOT NULL)) c
+JOIN u_acc u ON u.unit_id = c.unit_id AND u.active = 1
+JOIN months m ON c.s <= m.month_end AND (c.e IS NULL OR c.e >= m.month_end)
+GROUP BY c.unit_id, m.month HAVING count(*) > 1
+"""
+)

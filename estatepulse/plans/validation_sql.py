@@ -239,3 +239,86 @@ SELECT work_order_id, priority, status, response_hours,
 FROM w_acc
 """
 )
+
+
+def _union(parts: list[str]) -> str:
+    return "\nUNION ALL\n".join(parts)
+
+
+# normalize_text: every raw cell, NULL as '' and surrounding whitespace removed.
+NORMALIZE_TEXT_SQL = _union(
+    [
+        f"SELECT '{table}' AS table_name, '{col}' AS column_name, {_trim(col)} AS value FROM {table}"
+        for table, cols in (
+            ("properties", ("property_id", "property_name", "city")),
+            ("units", ("unit_id", "property_id", "floor_area_sqm", "active")),
+            ("leases", ("lease_id", "unit_id", "start_date", "end_date", "monthly_rent_usd")),
+            ("work_orders", ("work_order_id", "unit_id", "opened_date", "closed_date", "priority",
+                             "response_hours", "cost_usd", "status")),
+            ("meter_readings", ("reading_id", "unit_id", "reading_month", "energy_kwh")),
+        )
+        for col in cols
+    ]
+)
+
+# parse_dates: date cells with the raw id, the raw text and the parsed date.
+PARSE_DATES_SQL = _union(
+    [
+        f"SELECT '{table}' AS table_name, {key} AS record_id, '{col}' AS column_name, {col} AS raw_value, "
+        f"{_date(_trim(col))} AS parsed FROM {table}"
+        for table, key, col in (
+            ("leases", "lease_id", "start_date"),
+            ("leases", "lease_id", "end_date"),
+            ("work_orders", "work_order_id", "opened_date"),
+            ("work_orders", "work_order_id", "closed_date"),
+            ("meter_readings", "reading_id", "reading_month"),
+        )
+    ]
+)
+
+# parse_numbers: numeric cells with the raw id, the raw text and the parsed value.
+PARSE_NUMBERS_SQL = _union(
+    [
+        f"SELECT '{table}' AS table_name, {key} AS record_id, '{col}' AS column_name, {col} AS raw_value, "
+        f"{_num(_trim(col))} AS parsed FROM {table}"
+        for table, key, col in (
+            ("units", "unit_id", "floor_area_sqm"),
+            ("leases", "lease_id", "monthly_rent_usd"),
+            ("work_orders", "work_order_id", "cost_usd"),
+            ("work_orders", "work_order_id", "response_hours"),
+            ("meter_readings", "reading_id", "energy_kwh"),
+        )
+    ]
+)
+
+_TABLE_COLUMNS = (
+    ("properties", "property_id", ("property_id", "property_name", "city")),
+    ("units", "unit_id", ("unit_id", "property_id", "floor_area_sqm", "active")),
+    ("leases", "lease_id", ("lease_id", "unit_id", "start_date", "end_date", "monthly_rent_usd")),
+    ("work_orders", "work_order_id", ("work_order_id", "unit_id", "opened_date", "closed_date", "priority",
+                                      "response_hours", "cost_usd", "status")),
+    ("meter_readings", "reading_id", ("reading_id", "unit_id", "reading_month", "energy_kwh")),
+)
+
+# profile_table: rows, blank-or-null cells per column, repeated raw identifiers.
+PROFILE_TABLE_SQL = _union(
+    [
+        f"SELECT '{table}' AS table_name, '{col}' AS column_name, count(*) AS row_count, "
+        f"count(*) FILTER (WHERE {_trim(col)} = '') AS blank_or_null, "
+        f"count(*) - count(DISTINCT {key}) - CAST(count(*) FILTER (WHERE {key} IS NULL) > 0 AS INTEGER) "
+        f"AS duplicate_identifiers FROM {table}"
+        for table, key, cols in _TABLE_COLUMNS
+        for col in cols
+    ]
+)
+
+# check_ids: blank trimmed ids, and ids held by more than one raw row.
+CHECK_IDS_SQL = _union(
+    [
+        f"SELECT '{table}' AS table_name, id_value, count(*) AS row_count, "
+        f"CASE WHEN id_value = '' THEN 'missing' ELSE 'repeated' END AS fault "
+        f"FROM (SELECT {_trim(key)} AS id_value FROM {table}) GROUP BY id_value "
+        f"HAVING id_value = '' OR count(*) > 1"
+        for table, key, _ in _TABLE_COLUMNS
+    ]
+)
