@@ -33,12 +33,17 @@ def build_session(app_name: str = "estatepulse", master: str | None = None, conf
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster's shared folder (``spark.checkpoint.dir``); raises when unset."""
-    folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        folder = spark.sparkContext.getCheckpointDir()
+    """The cluster's shared folder: ``spark.checkpoint.dir``, else below the SQL warehouse.
+
+    Both name storage every executor can reach; nothing falls back to a
+    machine-local temporary folder.
+    """
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not folder:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder for their outputs")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError("neither spark.checkpoint.dir nor spark.sql.warehouse.dir is set")
+        folder = warehouse.rstrip("/") + "/_estatepulse_work"
     return folder.rstrip("/")
 
 

@@ -112,3 +112,20 @@ def test_failed_ingest_keeps_earlier_manifest(spark, tmp_path):
         ingest(spark, folder, manifest, "csv")
     after = sorted(map(tuple, spark.read.schema(first.schema).json(manifest).collect()))
     assert after == before
+
+
+def test_typed_staging_scan_fails_on_any_malformed_value(spark, tmp_path):
+    from estatepulse.sources import staging as ST
+
+    folder = str(tmp_path / "run")
+    good = "active,floor_area_sqm,property_id,unit_id\n1,50.5,P1,U1\n0,20,P1,U2\n"
+    os.makedirs(f"{folder}/staging/units")
+    with open(f"{folder}/staging/units/part-00000.csv", "w") as handle:
+        handle.write(good)
+    df = ST.read_staging(spark, folder, "units", fmt="csv")
+    assert df.columns == ["unit_id", "property_id", "floor_area_sqm", "active"]
+    assert ST.validate_typed(df).collect()[0]["row_count"] == 2
+    with open(f"{folder}/staging/units/part-00001.csv", "w") as handle:
+        handle.write("active,floor_area_sqm,property_id,unit_id\nyes,20,P1,U3\n")
+    with pytest.raises(Exception):
+        ST.validate_typed(ST.read_staging(spark, folder, "units", fmt="csv")).collect()
