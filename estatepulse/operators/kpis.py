@@ -18,7 +18,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estatepulse.schema import DEFAULT_PERIOD, SLA_LIMIT_HOURS, Period
+from estatepulse.functions.sla import is_sla_compliant
+from estatepulse.schema import DEFAULT_PERIOD, Period
 
 OPEN_END = dt.date(9999, 12, 31)
 # Exact sums: amounts carry at most a few decimals, so summing as DECIMAL removes
@@ -179,13 +180,6 @@ def attach_property_month(units: DataFrame, work_orders: DataFrame, readings: Da
     )
 
 
-def sla_limit_hours(priority: Column) -> Column:
-    pairs = []
-    for name, hours in SLA_LIMIT_HOURS.items():
-        pairs += [F.lit(name), F.lit(float(hours))]
-    return F.try_element_at(F.create_map(*pairs), priority)
-
-
 def _to_property(per_unit: DataFrame, units: DataFrame) -> DataFrame:
     return per_unit.join(units.select("unit_id", "property_id"), "unit_id")
 
@@ -194,10 +188,10 @@ def maintenance_sla(units: DataFrame, work_orders: DataFrame) -> DataFrame:
     """Order counts per property and month opened; SLA recomputed from priority."""
     resolved = F.col("status") == "RESOLVED"
     resp = F.col("response_hours")
-    compliant = resolved & (resp >= 0) & (resp <= sla_limit_hours(F.col("priority")))
+    compliant = is_sla_compliant(F.col("status"), F.col("priority"), resp)
     per_unit = work_orders.groupBy("unit_id", F.trunc("opened_date", "month").alias("month")).agg(
         F.count_if(resolved).alias("resolved_orders"),
-        F.count_if(F.coalesce(compliant, F.lit(False))).alias("sla_compliant_orders"),
+        F.count_if(compliant).alias("sla_compliant_orders"),
         F.count_if(resolved & resp.isNull()).alias("missing_response_orders"),
         F.count_if(F.col("status") == "OPEN").alias("open_orders"),
     )

@@ -130,7 +130,7 @@ def _violations(df: DataFrame, table: str, ctype: str, checks: list[Column]) ->
     )
 
 
-def _not_null(df: DataFrame, table: str, cols: list[str]) -> list[Column]:
+def _not_null(cols: list[str]) -> list[Column]:
     return [F.col(c).isNotNull() for c in cols]
 
 
@@ -147,14 +147,14 @@ def _key_violations(df: DataFrame, table: str, key: list[str]) -> DataFrame:
 
 def check_mart_constraints(dim_property: DataFrame, dim_month: DataFrame, facts: DataFrame) -> DataFrame:
     """Violations of the mart's keys, references, not-null and value checks, by table and type."""
-    prop_checks = _not_null(dim_property, "dim_property", ["property_id", "property_name", "city"]) + [
+    prop_checks = _not_null(["property_id", "property_name", "city"]) + [
         F.col("property_id") != "",
         F.col("property_name") != "",
         F.col("city") != "",
     ]
-    month_checks = _not_null(dim_month, "dim_month", ["month"]) + [F.dayofmonth("month") == 1]
+    month_checks = _not_null(["month"]) + [F.dayofmonth("month") == 1]
     fact_not_null = [c for c in FACT_COLUMNS if c not in FACT_RATES and c != "floor_area_sqm"]
-    fact_checks = _not_null(facts, "fact_property_month", fact_not_null) + [
+    fact_checks = _not_null(fact_not_null) + [
         F.col("total_units") >= 0,
         (F.col("occupied_units") >= 0) & (F.col("occupied_units") <= F.col("total_units")),
         F.col("earned_monthly_rent_usd") >= 0,

@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from estatepulse.functions import codes as C
 from estatepulse.functions.parsing import parse_date, parse_number
+from estatepulse.functions.sla import is_sla_compliant
 from estatepulse.functions.text import null_as_empty, strip_text
 from estatepulse.operators.multiplicity import expand_counted
 from estatepulse.schema import (
@@ -298,21 +299,12 @@ def typed_columns(spec: SourceTable) -> list[Column]:
     return out
 
 
-def sla_limit(priority: Column) -> Column:
-    pairs = []
-    for name, hours in SLA_LIMIT_HOURS.items():
-        pairs += [F.lit(name), F.lit(float(hours))]
-    return F.try_element_at(F.create_map(*pairs), priority)
-
-
 def missing_response_flag() -> Column:
     return F.col(p("response_hours")).isNull()
 
 
 def sla_compliant_flag() -> Column:
-    resp = F.col(p("response_hours"))
-    ok = (F.col(t("status")) == "RESOLVED") & (resp <= sla_limit(F.col(t("priority"))))
-    return F.coalesce(ok, F.lit(False))
+    return is_sla_compliant(F.col(t("status")), F.col(t("priority")), F.col(p("response_hours")))
 
 
 # ---------------------------------------------------------------------------
@@ -408,15 +400,7 @@ def validate(
     return them read back) before its children read the accepted keys, cutting
     lineage on long runs.
     """
-    ledgers: dict[str, DataFrame] = {}
-    run = ValidationRun(ledgers=ledgers, run_id=run_id, period=period, raw=raw)
-    for spec in SOURCES:
-        parent_keys = run.accepted_keys(spec.parent) if spec.parent else None
-        ledger = finish_codes(annotate_rows(raw[spec.name], spec, period), spec, parent_keys)
-        if materialize is not None:
-            ledger = materialize(ledger, spec.name)
-        ledgers[spec.name] = ledger
-    return run
+    return validate_partial(raw, [s.name for s in SOURCES], run_id, period, materialize)
 
 
 def validate_partial(

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from estatepulse.operators import checks
 from estatepulse.operators import kpis as K
 from estatepulse.operators.quality import ValidationRun, validate_partial
-from estatepulse.plans.validation import _raw, run_validation
+from estatepulse.plans.validation import raw_extracts, run_validation
 from estatepulse.schema import DEFAULT_PERIOD, Period
 from estatepulse.session import new_run_folder, written_tables
 from estatepulse.sources import curated
@@ -48,7 +48,7 @@ def accepted(spark: SparkSession, data_dir: str, tables=None, period: Period = D
     for every use of a parent table.
     """
     needed = tables or KPI_TABLES
-    run = validate_partial(_raw(spark, data_dir), needed, period=period, materialize=written_tables(spark, "ledgers"))
+    run = validate_partial(raw_extracts(spark, data_dir), needed, period=period, materialize=written_tables(spark, "ledgers"))
     values = {name: (run.accepted(name) if name in run.ledgers else None) for name in KPI_TABLES}
     return Accepted(**values)
 

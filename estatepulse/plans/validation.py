@@ -30,7 +30,8 @@ from estatepulse.sources.staging import write_validation_outputs
 LISTING_COLUMNS = ["table_name", "record_id", "reason_code"]
 
 
-def _raw(spark: SparkSession, data_dir: str, tables=None) -> dict[str, DataFrame]:
+def raw_extracts(spark: SparkSession, data_dir: str, tables=None) -> dict[str, DataFrame]:
+    """The raw extracts of ``data_dir`` (``<table>.parquet``) as text frames."""
     return load_extracts(spark, data_dir, "parquet", tables)
 
 
@@ -47,7 +48,7 @@ def findings(run: ValidationRun, family: tuple[str, ...], tables=None) -> DataFr
 def row_findings(spark: SparkSession, data_dir: str, family: tuple[str, ...], tables: list[str],
                  period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Findings of a single-row rule family, without the cross-table rules."""
-    raw = _raw(spark, data_dir, tables)
+    raw = raw_extracts(spark, data_dir, tables)
     frames = []
     for name in tables:
         spec = SOURCE_BY_NAME[name]
@@ -65,7 +66,7 @@ def row_findings(spark: SparkSession, data_dir: str, family: tuple[str, ...], ta
 
 def run_validation(spark: SparkSession, data_dir: str, run_id: str | None = None,
                    period: Period = DEFAULT_PERIOD, materialize=None) -> ValidationRun:
-    return validate(_raw(spark, data_dir), run_id or new_run_id(), period, materialize)
+    return validate(raw_extracts(spark, data_dir), run_id or new_run_id(), period, materialize)
 
 
 # --- rule families -----------------------------------------------------------
@@ -113,7 +114,7 @@ def rule_in_period(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_exact_duplicate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Second and later copies of identical raw rows."""
-    raw = _raw(spark, data_dir)
+    raw = raw_extracts(spark, data_dir)
     frames = []
     for spec in SOURCES:
         d = annotate_rows(raw[spec.name], spec)
@@ -130,25 +131,25 @@ def rule_exact_duplicate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_conflicting_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """All rows sharing a trimmed id with a different row, exact copies set aside."""
-    run = validate_partial(_raw(spark, data_dir), [s.name for s in SOURCES])
+    run = validate_partial(raw_extracts(spark, data_dir), [s.name for s in SOURCES])
     return findings(run, C.CONFLICTING_ID)
 
 
 def rule_duplicate_unit_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings sharing a unit and calendar month with another reading."""
-    run = validate_partial(_raw(spark, data_dir), ["meter_readings"])
+    run = validate_partial(raw_extracts(spark, data_dir), ["meter_readings"])
     return findings(run, C.UNIT_MONTH, ["meter_readings"])
 
 
 def rule_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """References to unknown or rejected parents, cascading downward."""
-    run = validate_partial(_raw(spark, data_dir), [s.name for s in SOURCES])
+    run = validate_partial(raw_extracts(spark, data_dir), [s.name for s in SOURCES])
     return findings(run, C.FOREIGN_KEY)
 
 
 def rule_interval_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Otherwise valid leases overlapping another valid lease of their unit."""
-    run = validate_partial(_raw(spark, data_dir), ["leases"])
+    run = validate_partial(raw_extracts(spark, data_dir), ["leases"])
     return findings(run, C.INTERVAL_OVERLAP, ["leases"])
 
 
@@ -198,12 +199,12 @@ def validate_sources(spark: SparkSession, data_dir: str, run_id: str | None = No
 
 
 def profile_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    raw = _raw(spark, data_dir)
+    raw = raw_extracts(spark, data_dir)
     return prof.union_all([prof.profile_table(raw[s.name], s.name) for s in SOURCES])
 
 
 def approx_profile_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    raw = _raw(spark, data_dir)
+    raw = raw_extracts(spark, data_dir)
     return prof.union_all([prof.approx_profile_table(raw[s.name], s.name) for s in SOURCES])
 
 
@@ -223,29 +224,29 @@ def quality_summary(spark: SparkSession, data_dir: str, run_id: str | None = Non
 
 def sla_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted work orders with missing-response and SLA-compliance flags."""
-    run = validate_partial(_raw(spark, data_dir), ["work_orders"])
+    run = validate_partial(raw_extracts(spark, data_dir), ["work_orders"])
     return run.accepted("work_orders").select(
         "work_order_id", "priority", "status", "response_hours", "missing_response", "sla_compliant"
     )
 
 
 def normalize_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    raw = _raw(spark, data_dir)
+    raw = raw_extracts(spark, data_dir)
     return prof.union_all([prof.normalize_text(raw[s.name], s.name) for s in SOURCES])
 
 
 def parse_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    raw = _raw(spark, data_dir)
+    raw = raw_extracts(spark, data_dir)
     frames = [prof.parsed_cells(raw[s.name], s.name, "date") for s in SOURCES if s.date_columns]
     return prof.union_all(frames)
 
 
 def parse_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
-    raw = _raw(spark, data_dir)
+    raw = raw_extracts(spark, data_dir)
     frames = [prof.parsed_cells(raw[s.name], s.name, "number") for s in SOURCES if s.number_columns]
     return prof.union_all(frames)
 
 
 def check_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Blank and repeated trimmed ids of the raw tables."""
-    return checks.check_ids(_raw(spark, data_dir))
+    return checks.check_ids(raw_extracts(spark, data_dir))
