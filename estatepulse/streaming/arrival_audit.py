@@ -23,7 +23,13 @@ def audit_batch_writer(inventory: DataFrame, table_path: str):
     """The ``foreachBatch`` function writing one micro-batch's accepted records."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = A.audit_rows(A.arrival_classify(A.arrival_filter(batch), inventory))
+        arrivals = A.arrival_filter(batch)
+        # Only inventory rows of objects named in this batch take part in the lookup;
+        # the batch's key set is small, so the semi-join streams the inventory past it
+        # instead of shuffling the whole inventory for every micro-batch.
+        touched = arrivals.select(F.col("bucket"), F.col("object_key")).distinct()
+        relevant = inventory.join(touched, ["bucket", "object_key"], "left_semi")
+        rows = A.audit_rows(A.arrival_classify(arrivals, relevant))
         rows.write.mode("overwrite").parquet(f"{table_path}/batches/batch_id={batch_id}")
 
     return write
