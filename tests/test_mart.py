@@ -101,3 +101,17 @@ def test_catalog_registration_is_repeatable(spark, small, tmp_path):
     curated.register_catalog_table(spark, "kpis_test", path)
     curated.register_catalog_table(spark, "kpis_test", path)
     assert rows(spark.table("kpis_test").select(*small["kpis"].columns)) == rows(small["kpis"])
+
+
+def test_reconciliation_matches_every_curated_row(spark, small):
+    merged = mart_plan.merge(small["target"], small["acc"].properties, small["kpis"])
+    found = M.reconcile_rows(small["kpis"], merged.facts).collect()
+    curated_rows = [r for r in found if r.in_curated]
+    assert curated_rows and all(r.in_mart and r.matches and r.differing_columns == [] for r in curated_rows)
+    assert all(not r.matches and r.differing_columns == [] for r in found if not r.in_curated)
+
+
+def test_tolerance_rule(spark):
+    df = spark.createDataFrame([(1.0, 1.0 + 5e-8), (1e9, 1e9 + 0.5), (1.0, 1.001), (None, None), (None, 1.0)], "a double, b double")
+    got = [r[0] for r in df.select(M.numbers_match(df.a, df.b)).collect()]
+    assert got == [True, True, False, True, False]
