@@ -2,7 +2,7 @@
 
 Each check is a lazy DataFrame of violations or a one-row verdict; the
 ``require_*`` wrappers run it and raise, so only a handful of counts ever reach
-the driver.
+the Spark driver.
 """
 
 from __future__ import annotations
