@@ -90,11 +90,12 @@ def distinct_rows(raw: DataFrame) -> DataFrame:
 
 def with_clean_columns(df: DataFrame, spec: SourceTable) -> DataFrame:
     """Adds trimmed text for every column and parsed values for date and number columns."""
+    # One projection: the parsers repeat the trim expression, which Spark's
+    # subexpression elimination evaluates once per row.
     trimmed = [strip_text(F.col(c)).alias(t(c)) for c in spec.columns]
-    df = df.select("*", *trimmed)
-    parsed = [parse_date(F.col(t(c)), trimmed=True).alias(p(c)) for c in spec.date_columns]
-    parsed += [parse_number(F.col(t(c)), trimmed=True).alias(p(c)) for c in spec.number_columns]
-    return df.select("*", *parsed) if parsed else df
+    parsed = [parse_date(F.col(c)).alias(p(c)) for c in spec.date_columns]
+    parsed += [parse_number(F.col(c)).alias(p(c)) for c in spec.number_columns]
+    return df.select("*", *trimmed, *parsed)
 
 
 def _required_number(col: str) -> Column:
@@ -157,19 +158,6 @@ def flag(code: str) -> str:
     return f"_f_{code}"
 
 
-def joined_codes(codes) -> Column:
-    """The ';'-joined codes whose flag column is true, ascending by text.
-
-    Each code appears once in the list, so walking the codes in sorted order
-    gives the sorted, distinct listing directly; ``concat_ws`` skips the NULLs of
-    codes not earned, all in generated code without array functions.
-    """
-    ordered = sorted(set(codes))
-    if not ordered:
-        return F.lit("")
-    return F.concat_ws(";", *[F.when(F.col(flag(c)), F.lit(c)) for c in ordered])
-
-
 def any_flag(codes) -> Column:
     return reduce(lambda a, b: a | b, [F.col(flag(c)) for c in codes], F.lit(False))
 
@@ -177,9 +165,9 @@ def any_flag(codes) -> Column:
 def annotate_rows(raw: DataFrame, spec: SourceTable, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Distinct rows with clean columns, one flag per row-level code and their listing."""
     d = with_clean_columns(distinct_rows(raw), spec)
-    rules = row_rules(spec, period)
-    d = d.select("*", *[F.coalesce(cond, F.lit(False)).alias(flag(code)) for code, cond in rules])
-    return d.withColumn(ROW_CODES, joined_codes([code for code, _ in rules]))
+    conditions = {code: F.coalesce(cond, F.lit(False)) for code, cond in row_rules(spec, period)}
+    listing = F.concat_ws(";", *[F.when(conditions[c], F.lit(c)) for c in sorted(conditions)])
+    return d.select("*", *[cond.alias(flag(code)) for code, cond in conditions.items()], listing.alias(ROW_CODES))
 
 
 # ---------------------------------------------------------------------------
@@ -264,19 +252,25 @@ def finish_codes(d: DataFrame, spec: SourceTable, parent_keys: DataFrame | None)
         d = d.withColumn(flag(C.OVERLAPPING_LEASE), ~F.col("_any_pre") & F.col("_overlaps").isNotNull())
         first_codes.append(C.OVERLAPPING_LEASE)
 
-    d = d.withColumn(flag(C.EXACT_DUPLICATE), F.lit(True))
     copy_codes = row_codes + fk_codes + [C.EXACT_DUPLICATE]
+    # Every later copy is an exact duplicate; the other flags are columns by now.
+    earned = {code: F.col(flag(code)) for code in first_codes}
+    earned[C.EXACT_DUPLICATE] = F.lit(True)
+
+    def listing(codes) -> Column:
+        return F.concat_ws(";", *[F.when(earned[c], F.lit(c)) for c in sorted(set(codes))])
+
+    # Downstream steps read the parsed values, not the trimmed text they came from.
+    helpers = {"_dup_id", "_dup_unit_month", "_fk_ok", "_any_pre", "_overlaps", ROW_CODES}
+    helpers |= {t(c) for c in spec.date_columns + spec.number_columns}
+    keep = [c for c in d.columns if not (c.startswith(flag("")) or c in helpers)]
     # ``_accepted`` is a plain boolean so a stored ledger can skip row groups on it.
-    out = d.select(
-        "*",
-        joined_codes(first_codes).alias(FIRST_CODES),
-        joined_codes(copy_codes).alias(COPY_CODES),
+    return d.select(
+        *keep,
+        listing(first_codes).alias(FIRST_CODES),
+        listing(copy_codes).alias(COPY_CODES),
         (~any_flag(first_codes)).alias(ACCEPTED),
     )
-    # Downstream steps read the parsed values, not the trimmed text they came from.
-    helpers = ["_dup_id", "_dup_unit_month", "_fk_ok", "_any_pre", "_overlaps", ROW_CODES]
-    helpers += [t(c) for c in spec.date_columns + spec.number_columns]
-    return out.drop(*[c for c in out.columns if c.startswith(flag("")) or c in helpers])
 
 
 # ---------------------------------------------------------------------------
