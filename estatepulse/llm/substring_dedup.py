@@ -50,17 +50,20 @@ def joined_hashes(first: np.ndarray, second: np.ndarray, gap: int) -> np.ndarray
     return mixed(first[:count] * np.uint64(0x9E3779B97F4A7C15) + second[gap : gap + count])
 
 
+def in_order(table: pa.Table) -> pa.Table:
+    """The rows of a block in the same order each time they are read; a shuffle promises none."""
+    return table.sort_by([("doc_id", "ascending"), ("packed", "ascending")])
+
+
 class Block:
     """The words of some documents in the order of their identifiers."""
 
     def __init__(self, table: pa.Table):
-        ids = table["doc_id"].fill_null(LAST_ID).to_numpy()
-        self.order = np.argsort(ids, kind="stable")
-        packed = table["packed"].take(pa.array(self.order))
-        self.data, offsets = utf8_column(pa.array(unpacked(packed), pa.large_binary()))
+        self.table = in_order(table)
+        self.data, offsets = utf8_column(pa.array(unpacked(self.table["packed"]), pa.large_binary()))
         self.words, self.starts, self.ends, self.rows = hashed_words(self.data, offsets)
-        self.ids = ids[self.order]
-        self.row = np.repeat(np.arange(len(ids)), np.diff(self.rows))
+        self.ids = self.table["doc_id"].fill_null(LAST_ID).to_numpy()
+        self.row = np.repeat(np.arange(len(self.ids)), np.diff(self.rows))
         self.place = np.arange(len(self.words)) - self.rows[self.row]
         self.left = self.rows[self.row + 1] - np.arange(len(self.words))
 
@@ -141,7 +144,7 @@ def text_blocks(docs: DataFrame, parts: int) -> DataFrame:
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """Columns doc_id (long), n_words, n_removed and kept_text, one row per row of ``docs`` (doc_id, text)."""
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    share_bits = (4 * parts - 1).bit_length()
+    share_bits = (parts - 1).bit_length()
     blocks = text_blocks(docs, parts)
 
     def anchors_of(table: pa.Table) -> np.ndarray:
@@ -187,8 +190,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             own = np.flatnonzero(~removed[block.rows[i] : block.rows[i + 1]]) + block.rows[i]
             kept.append(b" ".join([data[a:b] for a, b in zip(block.starts[own].tolist(), block.ends[own].tolist())]).decode())
         n_removed = np.concatenate([[0], np.cumsum(removed)])[block.rows]
-        ids = texts["doc_id"].take(pa.array(block.order))
-        return pa.table({"doc_id": ids, "n_words": np.diff(block.rows), "n_removed": np.diff(n_removed), "kept_text": pa.array(kept, pa.string())})
+        return pa.table({"doc_id": block.table["doc_id"], "n_words": np.diff(block.rows), "n_removed": np.diff(n_removed), "kept_text": pa.array(kept, pa.string())})
 
     windows = blocks.groupBy("block_of_texts").applyInArrow(
         list_windows, "block_of_texts long, share int, hashes binary, ids binary, places binary, spots binary"
