@@ -27,11 +27,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .bpe import unpacked
-from .substring_dedup import by_share, may_repeat, repeated_keys, text_blocks
+from .substring_dedup import by_share, in_order, may_repeat, repeated_keys, text_blocks
 from .texts import BYTE_CODES, documents, mixed, powers, utf8_column
 
 WINDOW = 200
 ANCHOR = 32
+#: Bytes of text that are hashed or sorted at a time.
+PORTION = 1 << 20
 
 
 def refined(rank: np.ndarray, depth: int) -> np.ndarray:
@@ -72,32 +74,49 @@ def repeated_starts(text: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return np.bincount(kind)[kind] > 1
 
 
+def anchored_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First and last window start of every run with one anchor, and the anchors' keys.
+
+    The smallest hashes all begin alike, so they are mixed once more."""
+    n = len(data)
+    if n < WINDOW:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    up, down = powers(n)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(BYTE_CODES[data] * up)])
+    hashes = mixed((sums[ANCHOR:] - sums[:-ANCHOR]) * down[: n - ANCHOR + 1])
+    # the smallest hash of each window, the leftmost of equals: hash above, position below
+    least = (hashes & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(hashes), dtype=np.uint64)
+    width, span = 1, WINDOW - ANCHOR + 1
+    while 2 * width <= span:
+        least, width = np.minimum(least[:-width], least[width:]), 2 * width
+    least = np.minimum(least[: len(least) - span + width], least[span - width :]) if span > width else least
+    anchor = (least & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    left = np.repeat(offsets[1:], np.diff(offsets))[: len(anchor)] - np.arange(len(anchor))
+    whole = left >= WINDOW
+    changes = anchor[1:] != anchor[:-1]
+    starts = np.flatnonzero(whole & np.concatenate([[True], changes | ~whole[:-1]]))
+    ends = np.flatnonzero(whole & np.concatenate([changes | ~whole[1:], [True]]))
+    return starts, ends, mixed(hashes[anchor[starts]])
+
+
+def portions(sizes: np.ndarray) -> list[tuple[int, int]]:
+    """Cuts a list of sizes into ranges of about ``PORTION`` bytes, so that scratch arrays stay small."""
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // PORTION)) + 1
+    return list(zip([0, *cuts.tolist()], [*cuts.tolist(), len(sizes)])) if len(sizes) else []
+
+
 class Stretches:
     """Runs of windows with one anchor each, in the documents of a block."""
 
     def __init__(self, table: pa.Table):
-        self.data, self.offsets = utf8_column(pa.array(unpacked(table["packed"]), pa.large_binary()))
-        n = len(self.data)
-        self.first = self.last = np.zeros(0, np.int64)
-        self.anchors = np.zeros(0, np.uint64)
-        if n < WINDOW:
-            return
-        up, down = powers(n)
-        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(BYTE_CODES[self.data] * up)])
-        hashes = mixed((sums[ANCHOR:] - sums[:-ANCHOR]) * down[: n - ANCHOR + 1])
-        del up, down, sums
-        # the smallest hash of each window, the leftmost of equals: hash above, position below
-        least = (hashes & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(hashes), dtype=np.uint64)
-        width, span = 1, WINDOW - ANCHOR + 1
-        while 2 * width <= span:
-            least, width = np.minimum(least[:-width], least[width:]), 2 * width
-        least = np.minimum(least[: len(least) - span + width], least[span - width :]) if span > width else least
-        anchor = (least & np.uint64(0xFFFFFFFF)).astype(np.int64)
-        left = np.repeat(self.offsets[1:], np.diff(self.offsets))[: len(anchor)] - np.arange(len(anchor))
-        whole = left >= WINDOW
-        starts = np.flatnonzero(whole & np.concatenate([[True], (anchor[1:] != anchor[:-1]) | ~whole[:-1]]))
-        ends = np.flatnonzero(whole & np.concatenate([(anchor[1:] != anchor[:-1]) | ~whole[1:], [True]]))
-        self.first, self.last, self.anchors = starts, ends, hashes[anchor[starts]]
+        self.table = in_order(table)
+        self.data, self.offsets = utf8_column(pa.array(unpacked(self.table["packed"]), pa.large_binary()))
+        found = []
+        for a, b in portions(np.diff(self.offsets)):
+            start, end = self.offsets[a], self.offsets[b]
+            first, last, anchors = anchored_runs(self.data[start:end], self.offsets[a : b + 1] - start)
+            found.append((first + start, last + start, anchors))
+        self.first, self.last, self.anchors = (np.concatenate(x) for x in zip(*found))
 
     def repeating(self, known: np.ndarray) -> tuple[np.ndarray, list[int], dict[bytes, int]]:
         """Runs around repeated anchors, the number of each one's text, and the distinct texts."""
@@ -115,7 +134,7 @@ def packed(*arrays: np.ndarray) -> bytes:
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """Columns doc_id (long), n_bytes, n_removed, n_spans and kept (binary), one row per row of ``docs``."""
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    share_bits = (4 * parts - 1).bit_length()
+    share_bits = (parts - 1).bit_length()
     blocks = text_blocks(docs, parts)
     shared = repeated_keys(blocks, lambda table: Stretches(table).anchors, share_bits)
 
@@ -156,13 +175,16 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         listed = list(texts)
         compared = np.flatnonzero(sizes[group] > 1)
         found = [np.full(len(t) - WINDOW + 1, n > 1) for t, n in zip(listed, times)]
-        if len(compared):
-            lengths = np.array([len(listed[i]) for i in compared])
-            offsets = np.cumsum(lengths) - lengths
-            owned = lengths - WINDOW + 1
+        compared = compared[np.argsort(group[compared], kind="stable")]
+        firsts = np.flatnonzero(np.concatenate([[True], np.diff(group[compared]) != 0])) if len(compared) else compared
+        lengths = np.array([len(listed[i]) for i in compared], np.int64)
+        # texts with one anchor stay together; those with different anchors have no window in common
+        for a, b in portions(np.add.reduceat(lengths, firsts) if len(compared) else lengths):
+            own = slice(firsts[a], firsts[b] if b < len(firsts) else None)
+            offsets, owned = np.cumsum(lengths[own]) - lengths[own], lengths[own] - WINDOW + 1
             starts = np.repeat(offsets - np.cumsum(owned) + owned, owned) + np.arange(owned.sum())
-            equal = repeated_starts(np.frombuffer(b"".join(listed[i] for i in compared), np.uint8), starts)
-            for i, part in zip(compared, np.split(equal, np.cumsum(owned)[:-1])):
+            equal = repeated_starts(np.frombuffer(b"".join(listed[i] for i in compared[own]), np.uint8), starts)
+            for i, part in zip(compared[own], np.split(equal, np.cumsum(owned)[:-1])):
                 found[i] |= part
         told = []
         for numbers, own in members:
@@ -194,7 +216,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             rows.append((int(b - a), int(own.sum()), spans, data[a:b][~own].tobytes()))
         columns = list(zip(*rows))
         names = ("n_bytes", "n_removed", "n_spans", "kept")
-        return pa.table({"doc_id": texts["doc_id"]} | dict(zip(names, map(pa.array, columns))))
+        return pa.table({"doc_id": stretches.table["doc_id"]} | dict(zip(names, map(pa.array, columns))))
 
     listed = blocks.groupBy("block_of_texts").applyInArrow(list_stretches, "block_of_texts long, share int, size int, facts binary, texts binary")
     told = listed.groupBy("share").applyInArrow(find_repeats, "block_of_texts long, told binary")
