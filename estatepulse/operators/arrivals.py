@@ -36,14 +36,13 @@ def _count(haystack: Column, needle: str) -> Column:
 def decode_key(key: Column) -> Column:
     """URL-decodes an object key ('+' is a space); a malformed key is kept as sent.
 
-    Malformed means a '%' without two hex digits (the decoder fails) or bytes that
-    are not UTF-8 (the decoder yields more replacement characters than the key
-    itself encodes).
+    Malformed means a '%' without two hex digits or bytes that are not UTF-8 (the
+    decoder yields more replacement characters than the key itself encodes).
     """
     decoded = F.try_url_decode(key)
     replacement = "\ufffd"
     legit = _count(F.upper(key), "%EF%BF%BD") + _count(key, replacement)
-    valid = decoded.isNotNull() & (_count(decoded, replacement) <= legit)
+    valid = ~key.rlike("%(?![0-9A-Fa-f]{2})") & decoded.isNotNull() & (_count(decoded, replacement) <= legit)
     return F.when(valid, decoded).otherwise(key)
 
 

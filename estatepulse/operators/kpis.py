@@ -22,9 +22,6 @@ from estatepulse.functions.sla import is_sla_compliant
 from estatepulse.schema import DEFAULT_PERIOD, Period
 
 OPEN_END = dt.date(9999, 12, 31)
-# Exact sums: amounts carry at most a few decimals, so summing as DECIMAL removes
-# any dependence on summation order; the result is returned as DOUBLE.
-EXACT = "decimal(28,6)"
 
 COUNT_COLUMNS = (
     "total_units",
@@ -56,11 +53,6 @@ KPI_COLUMNS = (
 )
 
 
-def exact_sum(c: str | Column) -> Column:
-    col = F.col(c) if isinstance(c, str) else c
-    return F.sum(col.cast(EXACT)).cast("double")
-
-
 def period_months(period: Period) -> Column:
     """Array of the first days of the period months."""
     return F.sequence(F.lit(period.first_month), F.lit(period.last_month), F.expr("INTERVAL 1 MONTH"))
@@ -154,7 +146,7 @@ def occupancy_rent(snapshot: DataFrame) -> DataFrame:
     return snapshot.groupBy("property_id", "month").agg(
         F.count(F.lit(1)).alias("total_units"),
         F.sum("occupied").cast("long").alias("occupied_units"),
-        exact_sum("monthly_rent_usd").alias("earned_monthly_rent_usd"),
+        F.sum("monthly_rent_usd").alias("earned_monthly_rent_usd"),
     )
 
 
@@ -216,18 +208,18 @@ def maintenance_sla(units: DataFrame, work_orders: DataFrame) -> DataFrame:
 def energy_by_property_month(units: DataFrame, readings: DataFrame) -> DataFrame:
     """Sum of accepted kWh per property and calendar month."""
     per_unit = readings.groupBy("unit_id", F.trunc("reading_month", "month").alias("month")).agg(
-        F.sum(F.col("energy_kwh").cast(EXACT)).alias("energy")
+        F.sum("energy_kwh").alias("energy")
     )
     return (
         _to_property(per_unit, units)
         .groupBy("property_id", "month")
-        .agg(F.sum("energy").cast("double").alias("energy_kwh"))
+        .agg(F.sum("energy").alias("energy_kwh"))
     )
 
 
 def property_area(units: DataFrame) -> DataFrame:
     """Floor area of all accepted units per property, inactive ones included."""
-    return units.groupBy("property_id").agg(exact_sum("floor_area_sqm").alias("floor_area_sqm"))
+    return units.groupBy("property_id").agg(F.sum("floor_area_sqm").alias("floor_area_sqm"))
 
 
 def ratio(num: str, den: str) -> Column:

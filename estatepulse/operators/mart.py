@@ -345,7 +345,7 @@ def monthly_energy(kpis: DataFrame) -> DataFrame:
     """Portfolio kWh per month from curated rows, summed exactly and rounded half up."""
     return (
         kpis.groupBy("month")
-        .agg(F.round(F.sum(F.col("energy_kwh").cast("decimal(28,6)")), 2).cast("decimal(38,2)").alias("total_energy_kwh"))
+        .agg(F.round(F.sum(F.col("energy_kwh").cast("decimal(38,6)")), 2).cast("decimal(38,2)").alias("total_energy_kwh"))
         .orderBy("month")
     )
 
@@ -355,7 +355,7 @@ def monthly_coverage(kpis: DataFrame) -> DataFrame:
         kpis.groupBy("month")
         .agg(
             F.count(F.lit(1)).cast("long").alias("property_count"),
-            F.round(F.sum(F.col("energy_kwh").cast("decimal(28,6)")), 2).cast("decimal(38,2)").alias("total_energy_kwh"),
+            F.round(F.sum(F.col("energy_kwh").cast("decimal(38,6)")), 2).cast("decimal(38,2)").alias("total_energy_kwh"),
         )
         .orderBy("month")
     )
@@ -420,7 +420,7 @@ def reconcile_rows(kpis: DataFrame, facts: DataFrame, period: Period = DEFAULT_P
 
 def monthly_total(df: DataFrame, name: str) -> DataFrame:
     return df.groupBy("month").agg(
-        F.round(F.sum(F.col("energy_kwh").cast("decimal(28,6)")), 2).cast("decimal(38,2)").alias(name)
+        F.round(F.sum(F.col("energy_kwh").cast("decimal(38,6)")), 2).cast("decimal(38,2)").alias(name)
     )
 
 

@@ -16,11 +16,11 @@ from estatepulse.operators import profile as prof
 from estatepulse.operators.multiplicity import expand_counted
 from estatepulse.operators.quality import (
     COPIES,
-    ROW_CODES,
     ValidationRun,
-    annotate_rows,
+    row_rules,
     validate,
     validate_partial,
+    with_clean_columns,
 )
 from estatepulse.schema import DEFAULT_PERIOD, SOURCE_BY_NAME, SOURCES, Period
 from estatepulse.session import new_run_folder, new_run_id, written_tables
@@ -47,21 +47,21 @@ def findings(run: ValidationRun, family: tuple[str, ...], tables=None) -> DataFr
 
 def row_findings(spark: SparkSession, data_dir: str, family: tuple[str, ...], tables: list[str],
                  period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """Findings of a single-row rule family, without the cross-table rules."""
+    """Findings of a single-row rule family: a scan and a filter, one row per raw row and code."""
     raw = raw_extracts(spark, data_dir, tables)
     frames = []
     for name in tables:
         spec = SOURCE_BY_NAME[name]
-        d = annotate_rows(raw[name], spec, period)
+        rows = with_clean_columns(raw[name], spec)
+        earned = [F.when(rule, F.lit(code)) for code, rule in row_rules(spec, period) if code in family]
         frames.append(
-            d.select(
+            rows.select(
                 F.lit(name).alias("table_name"),
                 F.col(spec.id_column).alias("record_id"),
-                F.explode(F.split(ROW_CODES, ";")).alias("reason_code"),
-                F.col(COPIES),
-            ).filter(F.col("reason_code").isin(*family))
+                F.explode(F.array_compact(F.array(*earned))).alias("reason_code"),
+            )
         )
-    return expand_counted(prof.union_all(frames), COPIES)
+    return prof.union_all(frames)
 
 
 def run_validation(spark: SparkSession, data_dir: str, run_id: str | None = None,

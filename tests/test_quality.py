@@ -39,7 +39,7 @@ def test_conflicting_unit_cascades(spark):
 
 
 def test_padding_only_difference_is_conflict_not_copy(spark):
-    padded = dict(BASELINE["units"][0], unit_id=" U1\t")
+    padded = dict(BASELINE["units"][0], unit_id=" A-12\t")
     run = run_of(spark, extra={"units": [padded]})
     assert codes_of(run, "units") == ["DUPLICATE_ID", "DUPLICATE_ID"]
 
@@ -108,23 +108,23 @@ def test_blank_response_is_retained_and_noncompliant(spark):
 
 def test_leases_sharing_a_day_overlap(spark):
     first = {"end_date": "2026-02-01"}
-    second = {"lease_id": "L2", "unit_id": "U1", "start_date": "2026-02-01", "end_date": "", "monthly_rent_usd": "600"}
+    second = {"lease_id": "L2", "unit_id": "A-12", "start_date": "2026-02-01", "end_date": "", "monthly_rent_usd": "600"}
     run = run_of(spark, changes={"leases": first}, extra={"leases": [second]})
     assert codes_of(run, "leases") == ["OVERLAPPING_LEASE", "OVERLAPPING_LEASE"]
 
 
 def test_adjacent_leases_do_not_overlap(spark):
     first = {"end_date": "2026-01-31"}
-    second = {"lease_id": "L2", "unit_id": "U1", "start_date": "2026-02-01", "end_date": "", "monthly_rent_usd": "600"}
+    second = {"lease_id": "L2", "unit_id": "A-12", "start_date": "2026-02-01", "end_date": "", "monthly_rent_usd": "600"}
     run = run_of(spark, changes={"leases": first}, extra={"leases": [second]})
     assert codes_of(run, "leases") == []
 
 
 def test_nested_lease_overlaps_only_its_container(spark):
     leases = [
-        {"lease_id": "L2", "unit_id": "U1", "start_date": "2025-01-01", "end_date": "2025-12-31", "monthly_rent_usd": "1"},
-        {"lease_id": "L3", "unit_id": "U1", "start_date": "2025-03-01", "end_date": "2025-03-31", "monthly_rent_usd": "1"},
-        {"lease_id": "L4", "unit_id": "U1", "start_date": "2024-01-01", "end_date": "2024-01-31", "monthly_rent_usd": "1"},
+        {"lease_id": "L2", "unit_id": "A-12", "start_date": "2025-01-01", "end_date": "2025-12-31", "monthly_rent_usd": "1"},
+        {"lease_id": "L3", "unit_id": "A-12", "start_date": "2025-03-01", "end_date": "2025-03-31", "monthly_rent_usd": "1"},
+        {"lease_id": "L4", "unit_id": "A-12", "start_date": "2024-01-01", "end_date": "2024-01-31", "monthly_rent_usd": "1"},
     ]
     run = run_of(spark, extra={"leases": leases})
     flagged = sorted(r["lease_id"] for r in run.quarantine("leases").collect())
@@ -132,19 +132,19 @@ def test_nested_lease_overlaps_only_its_container(spark):
 
 
 def test_invalid_lease_does_not_knock_out_valid_one(spark):
-    bad = {"lease_id": "L2", "unit_id": "U1", "start_date": "2026-01-01", "end_date": "", "monthly_rent_usd": "-5"}
+    bad = {"lease_id": "L2", "unit_id": "A-12", "start_date": "2026-01-01", "end_date": "", "monthly_rent_usd": "-5"}
     run = run_of(spark, extra={"leases": [bad]})
     assert codes_of(run, "leases") == ["INVALID_MONTHLY_RENT_USD"]
 
 
 def test_second_reading_in_month_flags_both(spark):
-    second = {"reading_id": "R2", "unit_id": "U1", "reading_month": "2026-01-15", "energy_kwh": "5"}
+    second = {"reading_id": "R2", "unit_id": "A-12", "reading_month": "2026-01-15", "energy_kwh": "5"}
     run = run_of(spark, extra={"meter_readings": [second]})
     assert codes_of(run, "meter_readings") == ["DUPLICATE_UNIT_MONTH", "DUPLICATE_UNIT_MONTH"]
 
 
 def test_invalid_reading_knocks_out_valid_one(spark):
-    second = {"reading_id": "R2", "unit_id": "U1", "reading_month": "2026-01-20", "energy_kwh": "n/a"}
+    second = {"reading_id": "R2", "unit_id": "A-12", "reading_month": "2026-01-20", "energy_kwh": "n/a"}
     run = run_of(spark, extra={"meter_readings": [second]})
     assert codes_of(run, "meter_readings") == ["DUPLICATE_UNIT_MONTH", "DUPLICATE_UNIT_MONTH;INVALID_ENERGY_KWH"]
 
@@ -173,7 +173,7 @@ def test_null_and_empty_text_are_the_same_copy(spark):
 
 def test_row_order_does_not_matter(spark):
     extra = {
-        "units": [{"unit_id": "U2", "property_id": "P1", "floor_area_sqm": "0", "active": "1"}],
+        "units": [{"unit_id": "U2", "property_id": "PX-07", "floor_area_sqm": "0", "active": "1"}],
         "work_orders": [dict(BASELINE["work_orders"][0], work_order_id="W2", unit_id="U2")],
     }
     base = tables(spark, extra=extra)
@@ -181,3 +181,19 @@ def test_row_order_does_not_matter(spark):
     a, b = validate(base, "r"), validate(flipped, "r")
     for name in BASELINE:
         assert sorted(map(tuple, a.quarantine(name).collect())) == sorted(map(tuple, b.quarantine(name).collect()))
+
+
+def test_row_rules_scan_without_shuffle_and_keep_null_ids(spark, tmp_path):
+    from estatepulse.plans.validation import rule_required_text
+
+    rows = [(None, " ", "Porto"), ("", " ", "Porto"), ("PX-07", "Harbour Court", "Porto")]
+    columns = "property_id string, property_name string, city string"
+    made = tables(spark) | {"properties": spark.createDataFrame(rows, columns)}
+    for name, table in made.items():
+        table.write.parquet(str(tmp_path / f"{name}.parquet"))
+    found = rule_required_text(spark, str(tmp_path))
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+    listed = [(r["record_id"], r["reason_code"]) for r in found.collect()]
+    assert sorted(listed, key=str) == sorted(
+        [(i, code) for i in (None, "") for code in ("MISSING_ID", "MISSING_PROPERTY_NAME")], key=str
+    )
