@@ -10,7 +10,7 @@ Decoding joins ids with the vocabulary's pieces by position in the piece table,
 whose size is that of the vocabulary.
 
 The tokenizer's definition is read by the driver and sent along, so executors
-need no file. It must split at white space and have no decoder step.
+need no file; those that decode get the pieces alone. It must split at white space and have no decoder step.
 
 Odd input: null, empty and blank texts have no tokens and decode to an empty
 text; strings of special tokens inside a text become those tokens; repeated rows
@@ -21,7 +21,7 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -35,6 +35,7 @@ from pyspark.sql import types as T
 from .texts import documents
 
 VOCABULARY = "word_bpe_49k.json"
+ROWS_AT_ONCE = 500
 
 
 def read_tokenizer(folder: str | None = None, name: str = VOCABULARY) -> str:
@@ -54,8 +55,8 @@ def tokenizer_of(definition: str):
     return tokenizer
 
 
-@lru_cache(maxsize=2)
 def pieces_of(definition: str) -> pa.Array:
+    """The vocabulary's piece for every id."""
     tokenizer = tokenizer_of(definition)
     return pa.array([tokenizer.id_to_token(i) or "" for i in range(tokenizer.get_vocab_size(with_added_tokens=True))], pa.large_string())
 
@@ -153,20 +154,34 @@ def encode(docs: DataFrame, definition: str, text: str = "text") -> DataFrame:
     return placed.select(*[F.col("others")[c].alias(c) for c in others], "token_ids")
 
 
+def joined(rows: pa.Array, strings_of: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    """For every list of ids their strings, joined by single spaces; some rows at a time, to bound memory."""
+    found = [pa.array([], pa.string())]
+    for start in range(0, len(rows), ROWS_AT_ONCE):
+        some = rows.slice(start, ROWS_AT_ONCE)
+        offsets = pc.subtract(some.offsets, some.offsets[0]).cast(pa.int64())
+        lists = pa.LargeListArray.from_arrays(offsets, strings_of(some.flatten()).cast(pa.large_string()))
+        found.append(pc.binary_join(lists, pa.scalar(" ", pa.large_string())).cast(pa.string()))
+    return pa.concat_arrays(found)
+
+
 def decoded(ids: Column, definition: str) -> Column:
     """The text of a column of ids: the vocabulary's pieces joined by single spaces."""
+    pieces = pieces_of(definition)
 
     @F.arrow_udf("string")
     def decode(rows: pa.Array) -> pa.Array:
-        rows = rows.cast(pa.large_list(pa.int32()))
-        pieces = pieces_of(definition).take(rows.flatten())
-        offsets = pc.subtract(rows.offsets, rows.offsets[0])
-        joined = pc.binary_join(pa.LargeListArray.from_arrays(offsets, pieces), pa.scalar(" ", pa.large_string()))
-        return joined.cast(pa.string())
+        return joined(rows, pieces.take)
 
     return decode(F.coalesce(ids, F.array().cast("array<int>")))
 
 
+@F.arrow_udf(T.StringType())
+def decimals(rows: pa.Array) -> pa.Array:
+    """Ids written as decimal numbers, joined by single spaces."""
+    return joined(rows, lambda ids: ids.cast(pa.string()))
+
+
 def digest_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Token count and digests of the ids and of the decoded text for every document."""
     definition = read_tokenizer()
@@ -174,6 +189,6 @@ def digest_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return coded.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(decimals("token_ids"), 256).alias("ids_sha256"),
         F.sha2(decoded(F.col("token_ids"), definition), 256).alias("decoded_sha256"),
     )
