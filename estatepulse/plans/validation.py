@@ -17,6 +17,7 @@ from estatepulse.operators.multiplicity import expand_counted
 from estatepulse.operators.quality import (
     COPIES,
     ValidationRun,
+    distinct_rows,
     row_rules,
     validate,
     validate_partial,
@@ -117,7 +118,7 @@ def rule_exact_duplicate(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = raw_extracts(spark, data_dir)
     frames = []
     for spec in SOURCES:
-        d = annotate_rows(raw[spec.name], spec)
+        d = distinct_rows(raw[spec.name])
         frames.append(
             d.filter(F.col(COPIES) > 1).select(
                 F.lit(spec.name).alias("table_name"),
