@@ -107,12 +107,14 @@ def encode(docs: DataFrame, definition: str, text: str = "text") -> DataFrame:
         )
 
     def encode_words(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, known = tokenizer_of(definition), {}
+        tokenizer, known, bucket = tokenizer_of(definition), {}, None
         deflate, inflate = zstandard.ZstdCompressor(3), zstandard.ZstdDecompressor()
         for table in tables:
             coded = []
-            for packed in table["words"].to_pylist():
-                words = inflate.decompress(packed).split(b"\n")
+            for of, packed in zip(table["bucket"].to_pylist(), table["words"]):
+                if of != bucket:
+                    known, bucket = {}, of
+                words = inflate.decompress(packed.as_py()).split(b"\n")
                 new = [word for word in words if word not in known]
                 for word, found in zip(new, tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
                     known[word] = np.array(found.ids, np.int32).tobytes()
@@ -125,7 +127,7 @@ def encode(docs: DataFrame, definition: str, text: str = "text") -> DataFrame:
         inflate = zstandard.ZstdDecompressor()
         lists, index, lengths, tokens = word_lists(unpacked(texts["packed"]), parts), {}, [], []
         for bucket, coded in zip(words["bucket"].to_pylist(), words["ids"].to_pylist()):
-            listed = lists[bucket]
+            listed = lists.pop(bucket)
             index.update(zip(listed, range(len(index), len(index) + len(listed))))
             coded = np.frombuffer(inflate.decompress(coded), np.int32)
             lengths.append(coded[: len(listed)])
@@ -147,6 +149,7 @@ def encode(docs: DataFrame, definition: str, text: str = "text") -> DataFrame:
         blocks.groupBy("block_of_texts")
         .applyInArrow(list_words, "block_of_texts long, bucket int, words binary")
         .repartition("bucket")
+        .sortWithinPartitions("bucket")
         .mapInArrow(encode_words, "block_of_texts long, bucket int, ids binary")
     )
     schema = T.StructType([T.StructField("others", kept if others else T.IntegerType()), T.StructField("token_ids", T.ArrayType(T.IntegerType()))])
