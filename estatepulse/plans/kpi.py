@@ -60,15 +60,18 @@ def compute_kpis(acc: Accepted, period: Period = DEFAULT_PERIOD) -> DataFrame:
 
 
 def run_kpi_job(acc: Accepted, curated_path: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """Checks the accepted tables, computes, checks and writes the KPIs; returns them read back."""
+    """Checks the accepted tables, computes and checks the KPIs, then replaces the curated table.
+
+    The rows are stored apart until they pass, so a failed check leaves the
+    earlier table as it was.
+    """
     spark = acc.properties.sparkSession
     checks.require_unique_ids(acc.as_dict())
     checks.require_empty(K.snapshot_overlaps(acc.units, acc.leases, period), "two leases cover one unit-month")
-    kpis = compute_kpis(acc, period)
+    kpis = written_tables(spark, "kpis")(compute_kpis(acc, period), "property_month_kpis")
+    checks.require_passed(checks.check_kpi_output(kpis, acc.properties, period), "KPI output check")
     curated.write_curated(kpis, curated_path)
-    stored = curated.read_curated(spark, curated_path)
-    checks.require_passed(checks.check_kpi_output(stored, acc.properties, period), "KPI output check")
-    return stored
+    return curated.read_curated(spark, curated_path)
 
 
 def materialized(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> Accepted:

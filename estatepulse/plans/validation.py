@@ -26,7 +26,7 @@ from estatepulse.operators.quality import (
 from estatepulse.schema import DEFAULT_PERIOD, SOURCE_BY_NAME, SOURCES, Period
 from estatepulse.session import new_run_folder, new_run_id, written_tables
 from estatepulse.sources.extracts import load_extracts
-from estatepulse.sources.staging import write_validation_outputs
+from estatepulse.sources.staging import QUARANTINE, STAGING, write_validation_outputs
 
 LISTING_COLUMNS = ["table_name", "record_id", "reason_code"]
 
@@ -191,12 +191,23 @@ def validate_sources(spark: SparkSession, data_dir: str, run_id: str | None = No
     folder = output_folder or new_run_folder(spark, "validation")
     run = run_validation(spark, data_dir, run_id, period, materialize=written_tables(spark, "ledgers"))
     write_validation_outputs(run, folder)
-    counts = prof.table_counts(run)
-    checks.require_empty(
-        counts.filter(F.col("input_rows") != F.col("accepted_rows") + F.col("quarantined_rows")),
-        "input rows differ from accepted plus quarantined rows",
-    )
-    return counts
+    require_all_rows_written(run.raw, folder)
+    return prof.table_counts(run)
+
+
+def require_all_rows_written(raw: dict[str, DataFrame], folder: str) -> None:
+    """Fails unless every raw row is in the written staging or quarantine tables."""
+    frames = []
+    for name, table in raw.items():
+        read = table.sparkSession.read.parquet
+        parts = {"raw": table, "written": read(f"{folder}/{STAGING}/{name}"), "set_aside": read(f"{folder}/{QUARANTINE}/{name}")}
+        frames += [
+            part.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("table_name"), F.lit(kind).alias("kind"), "n")
+            for kind, part in parts.items()
+        ]
+    signed = F.when(F.col("kind") == "raw", F.col("n")).otherwise(-F.col("n"))
+    lost = prof.union_all(frames).groupBy("table_name").agg(F.sum(signed).alias("lost_rows"))
+    checks.require_empty(lost.filter("lost_rows != 0"), "input rows differ from accepted plus quarantined rows")
 
 
 def profile_table(spark: SparkSession, data_dir: str) -> DataFrame:

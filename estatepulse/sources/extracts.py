@@ -21,6 +21,17 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
     "mode": "PERMISSIVE",
+    # Quoted cells may hold line breaks. Each file is then one split, so large
+    # exports should arrive as several part files.
+    "multiLine": "true",
+}
+
+#: Cells are written with their own padding, as they came.
+CSV_WRITE_OPTIONS = {
+    "header": "true",
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 
@@ -28,14 +39,10 @@ def extract_path(folder: str, table: str, fmt: str) -> str:
     return f"{folder.rstrip('/')}/{table}.{fmt}"
 
 
-def read_extract(spark: SparkSession, path: str, fmt: str = "parquet", multiline: bool = False) -> DataFrame:
-    """One raw extract with every column as text.
-
-    ``multiline`` lets quoted CSV cells hold line breaks; it makes each file one
-    split, so it is off unless the export needs it.
-    """
+def read_extract(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """One raw extract with every column as text."""
     if fmt == "csv":
-        df = spark.read.options(**CSV_OPTIONS).option("multiLine", str(multiline).lower()).csv(path)
+        df = spark.read.options(**CSV_OPTIONS).csv(path)
     elif fmt == "parquet":
         df = spark.read.parquet(path)
     else:

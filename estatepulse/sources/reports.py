@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from estatepulse.sources.extracts import CSV_OPTIONS, CSV_WRITE_OPTIONS
+
 
 def write_report(report: DataFrame, path: str) -> None:
     """Replaces ``path`` with a single headed CSV of ``report`` in its sort order.
@@ -14,11 +16,10 @@ def write_report(report: DataFrame, path: str) -> None:
     (
         report.coalesce(1)
         .write.mode("overwrite")
-        .option("header", "true")
-        .option("escape", '"')
+        .options(**CSV_WRITE_OPTIONS)
         .csv(path)
     )
 
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.option("header", "true").option("escape", '"').csv(path)
+    return spark.read.options(**CSV_OPTIONS).csv(path)

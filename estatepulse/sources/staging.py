@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatepulse.schema import SOURCE_BY_NAME, SOURCES
+from estatepulse.sources.extracts import CSV_OPTIONS, CSV_WRITE_OPTIONS
 
 STAGING = "staging"
 QUARANTINE = "quarantine"
@@ -16,7 +17,7 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Replaces ``path`` with ``df``; CSV gets a header, also when there are no rows."""
     writer = df.write.mode("overwrite")
     if fmt == "csv":
-        writer.option("header", "true").option("escape", '"').option("emptyValue", "").csv(path)
+        writer.options(**CSV_WRITE_OPTIONS).option("emptyValue", "").csv(path)
     else:
         writer.parquet(path)
 
@@ -53,6 +54,7 @@ def read_staging(spark: SparkSession, folder: str, table: str, fmt: str = "parqu
         .option("mode", "FAILFAST")
         .option("enforceSchema", "false")
         .option("escape", '"')
+        .option("multiLine", "true")
         .csv(path)
     )
     return df.select(*schema.names)
@@ -67,5 +69,5 @@ def validate_typed(df: DataFrame) -> DataFrame:
 def read_quarantine(spark: SparkSession, folder: str, table: str, fmt: str = "parquet") -> DataFrame:
     path = f"{folder}/{QUARANTINE}/{table}"
     if fmt == "csv":
-        return spark.read.option("header", "true").option("escape", '"').csv(path)
+        return spark.read.options(**CSV_OPTIONS).csv(path)
     return spark.read.parquet(path)

@@ -123,6 +123,19 @@ def test_doubled_units_fail_id_check(portfolio):
         checks.require_unique_ids({"units": units})
 
 
+def test_failed_check_leaves_the_earlier_table(spark, portfolio, tmp_path, monkeypatch):
+    from estatepulse.plans import kpi
+    from estatepulse.sources.curated import read_curated
+
+    accepted = kpi.Accepted(*(portfolio[k] for k in ("properties", "units", "leases", "orders", "readings")))
+    path = str(tmp_path / "kpis")
+    assert kpi.run_kpi_job(accepted, path).count() == 18
+    monkeypatch.setattr(kpi, "compute_kpis", lambda acc, period: portfolio["kpis"].where("property_id = 'K1'"))
+    with pytest.raises(checks.CheckFailed):
+        kpi.run_kpi_job(accepted, path)
+    assert read_curated(spark, path).count() == 18
+
+
 def test_adding_orders_never_changes_rent(portfolio):
     more = portfolio["orders"].unionByName(portfolio["orders"]).unionByName(portfolio["orders"])
     again = K.property_month_kpis(

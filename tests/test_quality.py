@@ -183,6 +183,28 @@ def test_row_order_does_not_matter(spark):
         assert sorted(map(tuple, a.quarantine(name).collect())) == sorted(map(tuple, b.quarantine(name).collect()))
 
 
+def test_lost_rows_fail_the_reconciliation(spark, tmp_path):
+    from estatepulse.operators.checks import CheckFailed
+    from estatepulse.plans.validation import require_all_rows_written
+    from estatepulse.sources.staging import write_validation_outputs
+
+    raw = tables(spark, extra={"units": [dict(BASELINE["units"][0])]})
+    write_validation_outputs(validate(raw, "r"), str(tmp_path))
+    require_all_rows_written(raw, str(tmp_path))
+    spark.createDataFrame([], raw["units"].schema).write.mode("overwrite").parquet(str(tmp_path / "staging/units"))
+    with pytest.raises(CheckFailed):
+        require_all_rows_written(raw, str(tmp_path))
+
+
+def test_exact_copies_are_listed_once_per_extra_row(spark, tmp_path):
+    from estatepulse.plans.validation import rule_exact_duplicate
+
+    for name, table in tables(spark, extra={"units": [dict(BASELINE["units"][0])] * 2}).items():
+        table.write.parquet(str(tmp_path / f"{name}.parquet"))
+    listed = [tuple(r) for r in rule_exact_duplicate(spark, str(tmp_path)).collect()]
+    assert listed == [("units", "A-12", "EXACT_DUPLICATE")] * 2
+
+
 def test_row_rules_scan_without_shuffle_and_keep_null_ids(spark, tmp_path):
     from estatepulse.plans.validation import rule_required_text
 

@@ -51,6 +51,21 @@ def test_text_is_kept_exactly(spark, tmp_path):
     assert rows == [("001", "Tower, East", "Lagos"), ("002", 'Say "hi"', "NA"), ("003", None, " Abuja ")]
 
 
+def test_line_breaks_and_padding_survive_csv(spark, tmp_path):
+    from estatepulse.sources import reports
+    from estatepulse.sources import staging as ST
+
+    rows = [(" P1\t", "Tower\nEast", 'Say "hi"'), ("P2", "a,b", "Lagos")]
+    table = spark.createDataFrame(rows, "property_id string, property_name string, city string")
+    ST.write_table(table, str(tmp_path / "quarantine/properties"), "csv")
+    ST.write_table(table, str(tmp_path / "staging/properties"), "csv")
+    reports.write_report(table, str(tmp_path / "report"))
+    assert sorted(map(tuple, ST.read_quarantine(spark, str(tmp_path), "properties", "csv").collect())) == sorted(rows)
+    assert sorted(map(tuple, reports.read_report(spark, str(tmp_path / "report")).collect())) == sorted(rows)
+    staged = ST.read_staging(spark, str(tmp_path), "properties", "csv")
+    assert ST.validate_typed(staged).collect()[0]["row_count"] == 2
+
+
 def test_contract_statuses(spark, tmp_path):
     folder = str(tmp_path / "raw")
     write_extracts(
