@@ -34,6 +34,8 @@ MASKS = ("1110111", "1101001011")
 MIN_TOKENS = 13
 MIN_SHARE = 0.8
 FILTER_BITS = 26
+#: Hashing takes some 50 bytes for each byte of text, so batches are taken in portions.
+ROWS_AT_ONCE = 500
 
 #: Bytes that aren't ASCII letters or digits part tokens; bytes of other characters don't.
 PARTS_TOKENS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
@@ -65,7 +67,7 @@ def seed_rows(table: DataFrame, key: str, known: np.ndarray | None = None) -> Da
     """Rows (key, seed, place) for the texts of a table; ``known`` drops seeds it doesn't hold."""
 
     def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(start, ROWS_AT_ONCE) for whole in batches for start in range(0, whole.num_rows, ROWS_AT_ONCE)):
             for seed, place, row in seeds_of(*tokens_of(batch["text"])):
                 if known is not None:
                     lead = seed >> np.uint64(64 - FILTER_BITS)
