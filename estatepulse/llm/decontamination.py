@@ -89,6 +89,24 @@ def seed_bits(seeds: DataFrame) -> np.ndarray:
     return table
 
 
+def longest_overlaps(texts: pa.Array, sources: pa.Array, shifts: pa.Array, min_tokens: int, min_share: float) -> Iterator[list[int] | None]:
+    """For each text the first token, length and equal tokens of its longest overlap with its source, if any."""
+    (tokens, rows), (wanted, bounds) = tokens_of(texts), tokens_of(sources)
+    for i, own in enumerate(shifts.to_pylist()):
+        text, item, best = tokens[rows[i] : rows[i + 1]], wanted[bounds[i] : bounds[i + 1]], None
+        size = min(min_tokens, len(item))
+        for shift in sorted(own):
+            first, last = max(0, -shift), min(len(item), len(text) - shift)
+            if last - first < size:
+                continue
+            same = np.concatenate([[0], np.cumsum(text[first + shift : last + shift] == item[first:last])])
+            good = np.flatnonzero(same[size:] - same[:-size] >= min_share * size)
+            if len(good) and (best is None or good[-1] + size - good[0] > best[1]):
+                end = good[-1] + size
+                best = [int(first + shift + good[0]), int(end - good[0]), int(same[end] - same[good[0]])]
+        yield best
+
+
 def leaks(docs: DataFrame, items: DataFrame, min_tokens: int = MIN_TOKENS, min_share: float = MIN_SHARE) -> DataFrame:
     """Leaked items by document: doc_id, item_id, first_token, n_tokens and n_equal of the longest overlap."""
     items = items.select("item_id", F.xxhash64("item_id", "text").alias("item_key"), "text").distinct()
@@ -100,20 +118,10 @@ def leaks(docs: DataFrame, items: DataFrame, min_tokens: int = MIN_TOKENS, min_s
 
     @F.arrow_udf("array<int>")
     def overlap(texts: pa.Array, sources: pa.Array, shifts: pa.Array) -> pa.Array:
-        (tokens, rows), (wanted, bounds), found = tokens_of(texts), tokens_of(sources), []
-        for i, own in enumerate(shifts.to_pylist()):
-            text, item, best = tokens[rows[i] : rows[i + 1]], wanted[bounds[i] : bounds[i + 1]], None
-            size = min(min_tokens, len(item))
-            for shift in sorted(own):
-                first, last = max(0, -shift), min(len(item), len(text) - shift)
-                if last - first < size:
-                    continue
-                same = np.concatenate([[0], np.cumsum(text[first + shift : last + shift] == item[first:last])])
-                good = np.flatnonzero(same[size:] - same[:-size] >= min_share * size)
-                if len(good) and (best is None or good[-1] + size - good[0] > best[1]):
-                    end = good[-1] + size
-                    best = [int(first + shift + good[0]), int(end - good[0]), int(same[end] - same[good[0]])]
-            found.append(best)
+        found = []
+        for start in range(0, len(texts), ROWS_AT_ONCE):
+            some = (column.slice(start, ROWS_AT_ONCE) for column in (texts, sources, shifts))
+            found.extend(longest_overlaps(*some, min_tokens, min_share))
         return pa.array(found, pa.list_(pa.int32()))
 
     hit_docs = may_match(docs, "doc_key", key_filter(shifts, "doc_key")).distinct()
