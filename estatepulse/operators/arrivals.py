@@ -83,7 +83,7 @@ def inventory_lookup(inventory: DataFrame) -> DataFrame:
     by_version = base.filter(F.col("version_id").isNotNull()).withColumn("_lookup", F.col("version_id"))
     latest = base.filter(F.col("is_latest")).withColumn("_lookup", F.lit(LATEST))
     both = by_version.unionByName(latest)
-    found = F.struct("last_modified", "etag", "size_bytes", "content_type")
+    found = F.struct("last_modified", "etag", "size_bytes", "content_type", "version_id")
     return (
         both.groupBy("bucket", "object_key", "_lookup")
         .agg(F.max(found).alias("_found"))
@@ -94,6 +94,7 @@ def inventory_lookup(inventory: DataFrame) -> DataFrame:
             F.col("_found.etag").alias("inventory_etag"),
             F.col("_found.size_bytes").alias("size_bytes"),
             F.col("_found.content_type").alias("content_type"),
+            F.col("_found.version_id").alias("inventory_version"),
         )
     )
 
@@ -125,6 +126,7 @@ def arrival_classify(filtered: DataFrame, inventory: DataFrame) -> DataFrame:
         "size_bytes",
         "content_type",
         inv_etag.alias("inventory_etag"),
+        "inventory_version",
     )
 
 
@@ -148,3 +150,30 @@ def audit_rows(classified: DataFrame) -> DataFrame:
 def arrival_audit(classified: DataFrame) -> DataFrame:
     """One audit record per key; redeliveries carry the same values."""
     return audit_rows(classified).dropDuplicates(["audit_key"])
+
+
+#: What became of an object, the strongest outcome first.
+OUTCOMES = ("accepted", "empty", "superseded", "missing", "unnotified")
+
+
+def reconcile_arrivals(classified: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Every raw CSV object that is stored or was announced: whether it was audited, else why not.
+
+    A notification counts for the stored version it was looked up to, or for the
+    object it names if none was found. Announcements are summed before the shuffle,
+    so an object that is announced very often costs no more than others.
+    """
+    version = F.when(F.col("status") == "missing", F.col("version_id")).otherwise(F.col("inventory_version"))
+    announced = classified.select("bucket", "object_key", version.alias("version_id"), "status", F.lit(1).alias("records"))
+    raw_csv = F.col("object_key").startswith(RAW_PREFIX) & F.lower("object_key").endswith(".csv")
+    stored = inventory.filter(raw_csv).select(
+        "bucket", "object_key", "version_id", F.lit("unnotified").alias("status"), F.lit(0).alias("records")
+    )
+    outcomes = F.array(*[F.lit(o) for o in ("audited", *OUTCOMES[1:])])
+    strength = F.array_position(F.array(*[F.lit(o) for o in OUTCOMES]), F.col("status"))
+    return (
+        announced.unionByName(stored)
+        .groupBy("bucket", "object_key", "version_id")
+        .agg(F.min(strength).cast("int").alias("outcome"), F.sum("records").alias("record_count"))
+        .select("bucket", "object_key", "version_id", F.element_at(outcomes, F.col("outcome")).alias("status"), "record_count")
+    )

@@ -276,3 +276,18 @@ def property_month_kpis(
         period,
     )
     return kpi_rates(joined).select(*KPI_COLUMNS)
+
+
+def missing_readings(units: DataFrame, delivered: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Unit-months without an accepted reading, with the readings rejected for them and their codes.
+
+    The KPIs count such a month as zero energy. No rejected readings means that none was delivered.
+    """
+    grid = with_period_months(units.select("property_id", "unit_id"), period)
+    return grid.join(delivered, ["unit_id", "month"], "left").filter(~F.coalesce("has_accepted", F.lit(False))).select(
+        "property_id",
+        "unit_id",
+        "month",
+        F.coalesce("n_readings", F.lit(0)).cast("long").alias("rejected_readings"),
+        F.coalesce("reason_codes", F.array().cast("array<string>")).alias("reason_codes"),
+    )

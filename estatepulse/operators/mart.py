@@ -436,3 +436,50 @@ def reconcile_monthly_energy(kpis: DataFrame, facts: DataFrame) -> DataFrame:
         diff.alias("difference_kwh"),
         F.coalesce(F.col("curated_energy_kwh") == F.col("mart_energy_kwh"), F.lit(False)).alias("matches"),
     ).orderBy("month")
+
+
+def restatements(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Figures that a load added or changed: one row per property, month and measure that differs.
+
+    Rates follow from the other measures and are left out.
+    """
+    measures = [c for c in FACT_COLUMNS if c in FACT_COUNTS + FACT_AMOUNTS]
+    old = before.select(*FACT_KEY, F.struct(*measures).alias("old"))
+    both = after.select(*FACT_KEY, F.struct(*measures).alias("new")).join(old, FACT_KEY, "left")
+    figures = F.array(
+        *[
+            F.struct(
+                F.lit(m).alias("measure"),
+                F.col(f"old.{m}").cast(AMOUNT).alias("old_value"),
+                F.col(f"new.{m}").cast(AMOUNT).alias("new_value"),
+            )
+            for m in measures
+        ]
+    )
+    change = F.when(F.col("old").isNull(), "added").otherwise("restated").alias("change")
+    listed = both.select(*FACT_KEY, change, F.explode(figures).alias("figure"))
+    return listed.filter(~F.col("figure.old_value").eqNullSafe(F.col("figure.new_value"))).select(
+        *FACT_KEY, "figure.measure", "change", "figure.old_value", "figure.new_value"
+    )
+
+
+def property_trends(facts: DataFrame) -> DataFrame:
+    """Change of occupancy, SLA compliance, rent and energy against the calendar month before.
+
+    A change is NULL where that month or one of the two values is missing. The window
+    holds one property's months, which the calendar bounds.
+    """
+    by_month = Window.partitionBy("property_id").orderBy("month")
+    follows = F.lag("month").over(by_month) == F.add_months("month", -1)
+
+    def change(column: str, kind: str) -> Column:
+        value = F.col(column).cast(kind)
+        return F.when(follows, value - F.lag(value).over(by_month)).alias(f"{column}_change")
+
+    return facts.select(
+        *FACT_KEY,
+        change("occupancy_rate", "double"),
+        change("sla_compliance_rate", "double"),
+        change("earned_monthly_rent_usd", AMOUNT),
+        change("energy_kwh", AMOUNT),
+    )

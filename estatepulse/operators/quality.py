@@ -49,6 +49,7 @@ from estatepulse.schema import (
 OPEN_END = dt.date(9999, 12, 31)
 
 COPIES = "_copies"
+NULL_IDS = "_null_ids"
 ROW_CODES = "_codes_row"
 FIRST_CODES = "_codes_first"
 COPY_CODES = "_codes_copy"
@@ -70,22 +71,35 @@ def p(col: str) -> str:
 # ---------------------------------------------------------------------------
 
 
-def distinct_rows(raw: DataFrame) -> DataFrame:
+def distinct_rows(raw: DataFrame, id_column: str) -> DataFrame:
     """Distinct raw rows with ``_copies``; NULL and '' count as the same text.
 
-    A column is NULL in the result only if it was NULL in every copy. The
-    aggregation buffer holds only a count and booleans, so Spark keeps the fast
+    A column is NULL in the result only if it was NULL in every copy;
+    ``_null_ids`` counts the copies whose id was NULL. The aggregation buffer holds only a count and booleans, so Spark keeps the fast
     hash aggregate with map-side partial aggregation.
     """
     cols = raw.columns
     keys = [null_as_empty(F.col(f"`{c}`")).alias(c) for c in cols]
     nulls = [F.min(F.col(f"`{c}`").isNull()).alias(f"_null{i}") for i, c in enumerate(cols)]
-    grouped = raw.groupBy(*keys).agg(F.count(F.lit(1)).alias(COPIES), *nulls)
+    grouped = raw.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias(COPIES), F.count_if(F.col(f"`{id_column}`").isNull()).alias(NULL_IDS), *nulls
+    )
     restored = [
         F.when(F.col(f"_null{i}"), F.lit(None).cast("string")).otherwise(F.col(f"`{c}`")).alias(c)
         for i, c in enumerate(cols)
     ]
-    return grouped.select(*restored, COPIES)
+    return grouped.select(*restored, COPIES, NULL_IDS)
+
+
+def later_copies(rows: DataFrame, id_column: str) -> DataFrame:
+    """Second and later copies of distinct rows, counted by ``_copies``; NULL ids stay apart from empty ones."""
+    null_ids = F.least(F.col(NULL_IDS), F.col(COPIES) - 1)
+    by_id = F.array(
+        F.struct(F.col(id_column).alias("id"), (F.col(COPIES) - 1 - null_ids).alias("n")),
+        F.struct(F.lit(None).cast("string").alias("id"), null_ids.alias("n")),
+    )
+    later = rows.filter(F.col(COPIES) > 1).withColumn("_later", F.explode(by_id)).filter("_later.n > 0")
+    return later.withColumns({id_column: F.col("_later.id"), COPIES: F.col("_later.n")}).drop("_later")
 
 
 def with_clean_columns(df: DataFrame, spec: SourceTable) -> DataFrame:
@@ -164,7 +178,7 @@ def any_flag(codes) -> Column:
 
 def annotate_rows(raw: DataFrame, spec: SourceTable, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Distinct rows with clean columns, one flag per row-level code and their listing."""
-    d = with_clean_columns(distinct_rows(raw), spec)
+    d = with_clean_columns(distinct_rows(raw, spec.id_column), spec)
     conditions = {code: F.coalesce(cond, F.lit(False)) for code, cond in row_rules(spec, period)}
     listing = F.concat_ws(";", *[F.when(conditions[c], F.lit(c)) for c in sorted(conditions)])
     return d.select("*", *[cond.alias(flag(code)) for code, cond in conditions.items()], listing.alias(ROW_CODES))
@@ -175,7 +189,7 @@ def annotate_rows(raw: DataFrame, spec: SourceTable, period: Period = DEFAULT_PE
 # ---------------------------------------------------------------------------
 
 
-def _shared_key_flag(d: DataFrame, key_cols: list[Column], flag: str) -> DataFrame:
+def shared_key_flag(d: DataFrame, key_cols: list[Column], flag: str) -> DataFrame:
     """Marks distinct rows whose key is held by more than one distinct row."""
     names = [f"_key{i}" for i in range(len(key_cols))]
     keyed = d.select("*", *[k.alias(n) for k, n in zip(key_cols, names)])
@@ -228,9 +242,9 @@ def overlap_flags(candidates: DataFrame) -> DataFrame:
 def finish_codes(d: DataFrame, spec: SourceTable, parent_keys: DataFrame | None) -> DataFrame:
     """Adds the code listings of the first copy and of the other copies, and ``_accepted``."""
     row_codes = [c[len(flag("")):] for c in d.columns if c.startswith(flag(""))]
-    d = _shared_key_flag(d, [F.col(t(spec.id_column))], "_dup_id")
+    d = shared_key_flag(d, [F.col(t(spec.id_column))], "_dup_id")
     if spec.name == "meter_readings":
-        d = _shared_key_flag(d, [F.col(t("unit_id")), unit_month_key(d)], "_dup_unit_month")
+        d = shared_key_flag(d, [F.col(t("unit_id")), unit_month_key(d)], "_dup_unit_month")
     d = with_parent_check(d, spec, parent_keys)
 
     extra = {C.DUPLICATE_ID: F.col("_dup_id").isNotNull()}
@@ -336,10 +350,10 @@ class ValidationRun:
             F.explode(F.split(FIRST_CODES, ";")).alias("reason_code"),
             F.lit(1).cast("long").alias(COPIES),
         )
-        later = ledger.filter(F.col(COPIES) > 1).select(
+        later = later_copies(ledger, spec.id_column).select(
             F.col(spec.id_column).alias("record_id"),
             F.explode(F.split(COPY_CODES, ";")).alias("reason_code"),
-            (F.col(COPIES) - 1).alias(COPIES),
+            COPIES,
         )
         return first.unionByName(later).withColumn("table_name", F.lit(table))
 
@@ -352,10 +366,10 @@ class ValidationRun:
             F.col(FIRST_CODES).alias("reason_code"),
             F.lit(1).cast("long").alias(COPIES),
         )
-        later = ledger.filter(F.col(COPIES) > 1).select(
+        later = later_copies(ledger, self.spec(table).id_column).select(
             *raw_cols,
             F.col(COPY_CODES).alias("reason_code"),
-            (F.col(COPIES) - 1).alias(COPIES),
+            COPIES,
         )
         return first.unionByName(later).withColumn("run_id", F.lit(self.run_id))
 
@@ -363,6 +377,20 @@ class ValidationRun:
         """One row per quarantined raw row with its original text, codes and run id."""
         return expand_counted(self.quarantine_counted(table), COPIES)
 
+    def readings_by_unit_month(self) -> DataFrame:
+        """Delivered meter readings per unit and month: whether one is accepted, their number and their codes."""
+        later = F.when(F.col(COPIES) > 1, F.col(COPY_CODES))
+        listings = F.collect_set(F.concat_ws(";", F.nullif(F.col(FIRST_CODES), F.lit("")), later))
+        codes = F.array_distinct(F.flatten(F.transform(listings, lambda listing: F.split(listing, ";"))))
+        month = F.trunc(F.col(p("reading_month")), "month")
+        return self.ledgers["meter_readings"].filter(month.isNotNull()).groupBy(
+            F.col(t("unit_id")).alias("unit_id"), month.alias("month")
+        ).agg(
+            F.max(ACCEPTED).alias("has_accepted"),
+            F.sum(COPIES).alias("n_readings"),
+            F.array_sort(codes).alias("reason_codes"),
+        )
+
     def table_counts(self, table: str) -> DataFrame:
         """input, accepted, quarantined and exact-duplicate row counts of one table."""
         ledger = self.ledgers[table]

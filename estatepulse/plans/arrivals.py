@@ -21,9 +21,15 @@ def arrival_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def arrival_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     classified = A.arrival_classify(A.arrival_filter(notices(spark, data_dir)), inventory(spark, data_dir))
-    return classified.drop("inventory_etag")
+    return classified.drop("inventory_etag", "inventory_version")
 
 
 def arrival_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     classified = A.arrival_classify(A.arrival_filter(notices(spark, data_dir)), inventory(spark, data_dir))
     return A.arrival_audit(classified)
+
+
+def reconcile_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored and announced raw CSV objects with their audit outcome."""
+    stored = inventory(spark, data_dir)
+    return A.reconcile_arrivals(A.arrival_classify(A.arrival_filter(notices(spark, data_dir)), stored), stored)

@@ -148,8 +148,16 @@ def kpi_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct months of this run's KPI rows."""
-    return kpi_table(spark, data_dir).select("month").distinct()
+    """Distinct months of this run's KPI rows; every accepted property has one row per period month."""
+    run = validate_partial(raw_extracts(spark, data_dir, ["properties"]), ["properties"])
+    return K.with_period_months(run.accepted("properties"), DEFAULT_PERIOD).select("month").distinct()
+
+
+def missing_readings(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Accepted units and period months that no accepted reading covers."""
+    raw = raw_extracts(spark, data_dir, ["properties", "units", "meter_readings"])
+    run = validate_partial(raw, ["meter_readings"], period=period, materialize=written_tables(spark, "ledgers"))
+    return K.missing_readings(run.accepted("units"), run.readings_by_unit_month(), period)
 
 
 def check_snapshot_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

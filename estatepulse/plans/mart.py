@@ -115,8 +115,7 @@ def upsert_dim_property(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def insert_new_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    months = kpi.kpi_table(spark, data_dir).select("month").distinct()
-    return M.insert_new_months(existing_mart(spark, data_dir).dim_month, months)
+    return M.insert_new_months(existing_mart(spark, data_dir).dim_month, kpi.dim_month(spark, data_dir))
 
 
 def upsert_fact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,6 +155,15 @@ def dashboard_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.dashboard_report(published_mart(spark, data_dir).facts)
 
 
+def mart_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What this run's load adds to the mart or restates there."""
+    return M.restatements(existing_mart(spark, data_dir).facts, published_mart(spark, data_dir).facts)
+
+
+def property_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.property_trends(published_mart(spark, data_dir).facts)
+
+
 def reconcile_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     acc = kpi.accepted(spark, data_dir)
     kpis = kpi.compute_kpis(acc)

@@ -18,7 +18,11 @@ from estatepulse.operators.quality import (
     COPIES,
     ValidationRun,
     distinct_rows,
+    later_copies,
     row_rules,
+    shared_key_flag,
+    t,
+    unit_month_key,
     validate,
     validate_partial,
     with_clean_columns,
@@ -118,28 +122,35 @@ def rule_exact_duplicate(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = raw_extracts(spark, data_dir)
     frames = []
     for spec in SOURCES:
-        d = distinct_rows(raw[spec.name])
+        d = distinct_rows(raw[spec.name], spec.id_column)
         frames.append(
-            d.filter(F.col(COPIES) > 1).select(
+            later_copies(d, spec.id_column).select(
                 F.lit(spec.name).alias("table_name"),
                 F.col(spec.id_column).alias("record_id"),
                 F.lit(C.EXACT_DUPLICATE).alias("reason_code"),
-                (F.col(COPIES) - 1).alias(COPIES),
+                COPIES,
             )
         )
     return expand_counted(prof.union_all(frames), COPIES)
 
 
+def sharing_rows(spark: SparkSession, data_dir: str, table: str, code: str) -> DataFrame:
+    """Distinct rows of one table that share their id, or their unit and month, with another one."""
+    spec = SOURCE_BY_NAME[table]
+    rows = with_clean_columns(distinct_rows(raw_extracts(spark, data_dir, [table])[table], spec.id_column), spec)
+    key = [F.col(t(spec.id_column))] if code == C.DUPLICATE_ID else [F.col(t("unit_id")), unit_month_key(rows)]
+    shared = shared_key_flag(rows, key, "_shared").filter("_shared")
+    return shared.select(F.lit(table).alias("table_name"), F.col(spec.id_column).alias("record_id"), F.lit(code).alias("reason_code"))
+
+
 def rule_conflicting_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """All rows sharing a trimmed id with a different row, exact copies set aside."""
-    run = validate_partial(raw_extracts(spark, data_dir), [s.name for s in SOURCES])
-    return findings(run, C.CONFLICTING_ID)
+    return prof.union_all([sharing_rows(spark, data_dir, s.name, C.DUPLICATE_ID) for s in SOURCES])
 
 
 def rule_duplicate_unit_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings sharing a unit and calendar month with another reading."""
-    run = validate_partial(raw_extracts(spark, data_dir), ["meter_readings"])
-    return findings(run, C.UNIT_MONTH, ["meter_readings"])
+    return sharing_rows(spark, data_dir, "meter_readings", C.DUPLICATE_UNIT_MONTH)
 
 
 def rule_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:

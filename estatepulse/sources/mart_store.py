@@ -1,16 +1,17 @@
 """Versioned storage for the three mart tables with all-or-nothing publishing.
 
 Each load writes a complete new version folder. Only after the written tables
-pass the constraint check is the small ``_current`` pointer replaced, so
+pass the constraint check is the version added to the small ``_published`` log, so
 readers always see the previous complete mart or the new one, never a mix. A
-failed load leaves the pointer, and so the published mart, unchanged.
+failed load leaves the log, and so the published mart, unchanged.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 TABLES = ("dim_property", "dim_month", "fact_property_month")
@@ -22,15 +23,22 @@ class MartStore:
         self.root = root.rstrip("/")
 
     @property
-    def pointer(self) -> str:
-        return f"{self.root}/_current"
+    def log(self) -> str:
+        return f"{self.root}/_published"
 
-    def current_version(self) -> str | None:
+    def _last_published(self) -> Row | None:
+        """The newest entry of the log (number, version); only a log that doesn't exist means there is none."""
         try:
-            rows = self.spark.read.json(self.pointer).collect()
-        except Exception:
-            return None
-        return rows[0]["version"] if rows else None
+            entries = self.spark.read.schema("number long, version string").json(self.log)
+        except AnalysisException as error:
+            if error.getCondition() == "PATH_NOT_FOUND":
+                return None
+            raise
+        return entries.orderBy(F.desc("number"), "version").first()
+
+    def current_version(self) -> str | None:
+        last = self._last_published()
+        return last["version"] if last else None
 
     def version_path(self, version: str, table: str) -> str:
         return f"{self.root}/versions/{version}/{table}"
@@ -49,6 +57,8 @@ class MartStore:
         return version
 
     def publish(self, version: str) -> None:
-        self.spark.range(1).select(F.lit(version).alias("version")).coalesce(1).write.mode("overwrite").json(
-            self.pointer
+        last = self._last_published()
+        entry = self.spark.range(1, numPartitions=1).select(
+            F.lit(last["number"] + 1 if last else 1).cast("long").alias("number"), F.lit(version).alias("version")
         )
+        entry.write.mode("append").json(self.log)
