@@ -96,9 +96,23 @@ def test_near_lines_are_linked(spark, vocabulary, no_docs):
         return row[-1]
 
     distinct = sorted(set(lines))
-    wanted = sum(distance(a, b) <= 2 for a, b in combinations([x for x in distinct if len(x) >= 30], 2))
+    apart = {frozenset(pair): distance(*pair) for pair in combinations(distinct, 2)}
+    rows = line_dedup.line_rows(docs)
+    line_of = {r.line_id: r.line for r in rows.collect()}
+    links = [frozenset((line_of[r.a], line_of[r.b])) for r in line_dedup.line_links(rows).collect()]
+    within = {pair for pair, edits in apart.items() if edits <= min(map(len, pair)) // 10}
+    assert len(links) == len(set(links)) and {pair for pair in within if apart[pair] <= 2} <= set(links) <= within
     found = line_dedup.line_classes(docs).collect()
-    assert len(found) == len(distinct) and sum(r.n_links for r in found) == 2 * wanted > 0
+    assert len(found) == len(distinct) and sum(r.n_links for r in found) == 2 * len(links) > 0
     kept = line_dedup.drop_repeated_lines(spark, docs, "").collect()
     assert {r.doc_id for r in kept} >= {0, 7, 8, 98, 99} and 6 not in {r.doc_id for r in kept}
     assert line_dedup.line_classes(no_docs).count() == 0
+
+
+def test_longer_lines_may_differ_by_words(spark, vocabulary):
+    words = vocabulary[100:160]
+    changed = [w if i not in (20, 41) else "replaced" for i, w in enumerate(words)]
+    rewritten = [w if i % 3 else "replaced" for i, w in enumerate(words)]
+    lines = [" ".join(words), " ".join(changed), " ".join(rewritten), "Terms of use apply", "Terms of use apply.", "Terms of sale apply"]
+    found = line_dedup.line_classes(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")).collect()
+    assert {r.first_doc_id: r.n_links for r in found} == {0: 1, 1: 1, 2: 0, 3: 1, 4: 1, 5: 0}
