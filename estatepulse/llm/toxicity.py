@@ -37,7 +37,7 @@ from .texts import documents, fold_of
 THRESHOLD = 0.3
 FOLDS, HELD_OUT = 4, 2
 STEM_CHARS = (4, 9)
-MIN_SHARE = 0.02
+MIN_TEXTS = 3
 MIN_RATIO = 20.0
 EDITED_STEM_CHARS = 5
 WINDOW = 4
@@ -139,20 +139,23 @@ def hits_of(texts: list[str | None], automaton: LexiconAutomaton) -> list[dict[i
 
 
 def learn_stems(texts: list[str], toxic: np.ndarray) -> list[str]:
-    """Stems common in toxic texts and rare in others; of nested ones the longest that loses few texts."""
+    """Stems of several toxic texts that are rare in others; of nested ones the longest that loses few texts.
+
+    Copies of a text count once.
+    """
 
     def starts(text: str) -> set[str]:
         words = {w for w in re.split(r"[\W\d_]+", text.lower()) if len(w) >= STEM_CHARS[0]}
         return {word[:size] for word in words for size in range(STEM_CHARS[0], min(len(word), STEM_CHARS[1]) + 1)}
 
     bad, good = Counter(), Counter()
-    for text in {t for t, y in zip(texts, toxic) if y}:
+    toxic_texts, others = {t for t, y in zip(texts, toxic) if y}, {t for t, y in zip(texts, toxic) if not y}
+    for text in toxic_texts:
         bad.update(starts(text))
-    n_bad, n_good = toxic.sum(), (~toxic).sum()
-    common = {stem for stem, n in bad.items() if n >= max(3, MIN_SHARE * n_bad)}
-    for text in {t for t, y in zip(texts, toxic) if not y}:
+    common = {stem for stem, n in bad.items() if n >= MIN_TEXTS}
+    for text in others:
         good.update(starts(text) & common)
-    telling = {s for s in common if bad[s] / n_bad >= MIN_RATIO * (good[s] + 0.5) / (n_good + 1)}
+    telling = {s for s in common if bad[s] / len(toxic_texts) >= MIN_RATIO * (good[s] + 0.5) / (len(others) + 1)}
     for stem in sorted(telling, key=len, reverse=True):
         if bad[stem] >= 0.9 * bad[stem[:-1]]:
             telling.discard(stem[:-1])

@@ -6,6 +6,7 @@ import datetime as dt
 import os
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -51,6 +52,15 @@ def test_misspelled_terms_are_found_and_quotation_counts_less():
     assert plain == {0: 1.0} and quoted == {0: toxicity.QUOTED_WEIGHT}
 
 
+def test_copies_of_a_toxic_text_leave_rare_terms_in_the_lexicon(vocabulary):
+    # Made-up texts with made-up terms.
+    plain = [" ".join(vocabulary[i : i + 30]) for i in range(300)]
+    toxic = [f"{text} {'grobian' if i % 10 else 'quaxwicht'}" for i, text in enumerate(plain[:40])]
+    copies = ["such a grobian"] * 400
+    labels = np.array([True] * 440 + [False] * 300)
+    assert {"grob", "quax"} <= {stem[:4] for stem in toxicity.learn_stems(toxic + copies + plain, labels)}
+
+
 def test_leaks_survive_replaced_words(spark, vocabulary, no_docs):
     item = vocabulary[:20]
     changed = [w if i not in (4, 11) else "other" for i, w in enumerate(item)]
