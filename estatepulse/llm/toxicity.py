@@ -1,10 +1,11 @@
 """Toxicity scores from a lexicon that tolerates misspelling and weighs context.
 
 The lexicon holds word stems that labelled toxic documents use and others hardly
-do. Its trie is intersected with Levenshtein automata of one edit: the sets of trie
-nodes that a word can have reached, with the edits spent, are the states of one
-automaton, built as words need them. A stem at the start of a word is an exact
-hit; a word that ends one edit away from a whole stem is an edited hit.
+do. Its trie is intersected with Levenshtein automata of one edit, where a swap of
+neighbours is one edit too: the sets of trie nodes that a word can have reached, with
+the edit made, are the states of one automaton, built as words need them. A stem at
+the start of a word is an exact hit; one edit away from a stem it is an edited hit.
+Short stems with a missing or replaced letter are too often other words and don't count.
 
 The words around a hit decide how much it counts: inside quotation marks or next
 to words that report speech it is probably quoted, and counts less than abuse. A
@@ -54,14 +55,17 @@ REPORTING = {
 }
 
 
+#: What a spelling has done to the stem so far; a letter instead is the second of two swapped ones, still to come.
+EXACT, ADDED, CHANGED, JUST_CHANGED = range(4)
+
+
 class LexiconAutomaton:
-    """Finds the stem that a word starts with, or that it equals but for one edit."""
+    """Finds the stem that a word starts with, as it is or but for one edit."""
 
-    def __init__(self, stems: list[str], edits: int = 1):
+    def __init__(self, stems: list[str]):
         self.children: list[dict[str, int]] = [{}]
         self.stem_at: dict[int, int] = {}
-        self.long = [len(stem) >= EDITED_STEM_CHARS for stem in stems]
-        self.edits = edits
+        self.sizes = [len(stem) for stem in stems]
         for number, stem in enumerate(stems):
             node = 0
             for letter in stem:
@@ -71,44 +75,69 @@ class LexiconAutomaton:
                 node = self.children[node][letter]
             self.stem_at[node] = number
         self.moves: dict[tuple[frozenset, str], frozenset] = {}
-        self.start = self._with_skips({(0, 0)})
-
-    def _with_skips(self, spots: set[tuple[int, int]]) -> frozenset:
-        """Adds the nodes reached by leaving out letters of a stem."""
-        open_spots, reached = list(spots), set(spots)
-        while open_spots:
-            node, spent = open_spots.pop()
-            if spent < self.edits:
-                new = {(child, spent + 1) for child in self.children[node].values()} - reached
-                reached |= new
-                open_spots += new
-        return frozenset(reached)
+        self.ends: dict[frozenset, tuple[int | None, int | None, int | None]] = {}
+        self.start = frozenset({(0, EXACT)})
 
     def _move(self, state: frozenset, letter: str) -> frozenset:
         reached = set()
-        for node, spent in state:
-            if letter in self.children[node]:
-                reached.add((self.children[node][letter], spent))
-            if spent < self.edits:
-                reached.add((node, spent + 1))
-                reached.update((child, spent + 1) for child in self.children[node].values())
-        return self._with_skips(reached)
+        for node, edit in state:
+            if isinstance(edit, str):
+                if letter == edit:
+                    reached.add((node, ADDED))
+                continue
+            after = self.children[node]
+            if letter in after:
+                reached.add((after[letter], CHANGED if edit == JUST_CHANGED else edit))
+            if edit == EXACT:
+                reached.add((node, ADDED))
+                for other, child in after.items():
+                    if other != letter:
+                        reached.add((child, JUST_CHANGED))
+                    if letter in self.children[child]:
+                        reached.add((self.children[child][letter], CHANGED))
+                        if other != letter:
+                            reached.add((self.children[child][letter], other))
+        return frozenset(reached)
+
+    def _ends(self, state: frozenset) -> tuple[int | None, int | None, int | None]:
+        """Stems that end here: exactly, with an edit wherever the word ends, with an edit if it ends here.
+
+        Inside a word the last letter of a stem must be right, as any word with the same
+        beginning would match otherwise; stems of full size are long enough without it.
+        """
+        exact, inside, last = [], [], []
+        for node, edit in state:
+            number = self.stem_at.get(node)
+            if edit == EXACT:
+                exact += [number] if number is not None else []
+                shortened = [self.stem_at[child] for child in self.children[node].values() if child in self.stem_at]
+                last += [n for n in shortened if self.sizes[n] >= EDITED_STEM_CHARS]
+            elif number is not None and not isinstance(edit, str):
+                if edit == ADDED or self.sizes[number] >= (STEM_CHARS[1] if edit == JUST_CHANGED else EDITED_STEM_CHARS):
+                    inside.append(number)
+                elif self.sizes[number] >= EDITED_STEM_CHARS:
+                    last.append(number)
+        return min(exact, default=None), min(inside, default=None), min(last, default=None)
 
     def find(self, word: str) -> tuple[int, int] | None:
         """Number of the stem and edits spent, or None."""
-        state = self.start
+        state, edited, last = self.start, None, None
         for letter in word:
             after = self.moves.get((state, letter))
             if after is None:
                 after = self.moves[state, letter] = self._move(state, letter)
+                if after not in self.ends:
+                    self.ends[after] = self._ends(after)
             state = after
             if not state:
-                return None
-            for node, spent in state:
-                if not spent and node in self.stem_at:
-                    return self.stem_at[node], 0
-        ends = [self.stem_at[node] for node, spent in state if node in self.stem_at and self.long[self.stem_at[node]]]
-        return (min(ends), 1) if ends else None
+                last = None
+                break
+            exact, inside, last = self.ends[state]
+            if exact is not None:
+                return exact, 0
+            edited = inside if edited is None else edited
+        edited = last if edited is None else edited
+        return None if edited is None else (edited, 1)
 
 
 def context_weight(words: list[str], at: int) -> float:

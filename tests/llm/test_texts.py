@@ -52,6 +52,16 @@ def test_misspelled_terms_are_found_and_quotation_counts_less():
     assert plain == {0: 1.0} and quoted == {0: toxicity.QUOTED_WEIGHT}
 
 
+def test_misspelled_long_short_and_inflected_terms_are_found():
+    # Deliberately misspelled for the test.
+    automaton = toxicity.LexiconAutomaton(["disgustin", "idiot", "scum"])
+    long = ["disgsting", "disgustng", "disgusitng", "disgustimg", "dissgustingly"]
+    assert [automaton.find(w) for w in long] == [(0, 1)] * len(long)
+    assert [automaton.find(w) for w in ("idoit", "idoits", "idioot", "idio", "idiotic")] == [(1, 1)] * 4 + [(1, 0)]
+    assert [automaton.find(w) for w in ("sucm", "scuum", "csums")] == [(2, 1)] * 3
+    assert [automaton.find(w) for w in ("scam", "sum", "idiom", "idiosyncratic", "disguise")] == [None, None, (1, 1), None, None]
+
+
 def test_copies_of_a_toxic_text_leave_rare_terms_in_the_lexicon(vocabulary):
     # Made-up texts with made-up terms.
     plain = [" ".join(vocabulary[i : i + 30]) for i in range(300)]
