@@ -27,6 +27,7 @@ Repeated rows are written as often as they occur. A document longer than
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +35,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import new_run_folder
-from .bpe import read_tokenizer, tokenizer_of
+from .bpe import pieces_of, read_tokenizer, tokenizer_of
 from .texts import documents
 
 END_ID = 1
@@ -44,8 +45,12 @@ DOCUMENTS_AT_ONCE = 1000
 SAMPLED = 512
 MAGIC = b"TOKENS01"
 HEADER = len(MAGIC) + 5 * 8
-#: Distinct words whose ids a task remembers.
-KNOWN_WORDS = 300_000
+#: Distinct words whose ids a worker process remembers before it starts anew (about 200 MB).
+KNOWN_WORDS = 1_000_000
+WORDS_AT_ONCE = 2000
+TEXTS_AT_ONCE = 100
+WORD_END = "</w>"
+PUNCTUATION = b".,;:!?"
 
 
 def _packed_bits(values: np.ndarray, width: int) -> bytes:
@@ -152,25 +157,64 @@ class WordEncoder:
     """Encodes texts word by word, remembering the ids of words seen before.
 
     Gives what the tokenizers library gives for a whole text if no merge of the
-    vocabulary crosses white space.
+    vocabulary crosses white space, letters and other characters of a word are
+    encoded apart, and the last piece of each such part ends in ``WORD_END``.
     """
 
     def __init__(self, definition: str):
         self.tokenizer, self.known = tokenizer_of(definition), {}
+        self.is_last = np.array([piece.endswith(WORD_END) for piece in pieces_of(definition).to_pylist()])
+
+    def _ids(self, words: list[bytes]) -> Iterator[bytes]:
+        """The ids of any words, one by one."""
+        for found in self.tokenizer.encode_batch_fast([word.decode() for word in words], add_special_tokens=False):
+            yield np.array(found.ids, "<u4").tobytes()
+
+    def _ids_of_letters(self, words: list[bytes]) -> Iterator[bytes]:
+        """The ids of words of letters, encoded as one text and parted after each word's last piece."""
+        ids = np.array(self.tokenizer.encode_batch_fast([b" ".join(words).decode()], add_special_tokens=False)[0].ids, "<u4")
+        ends = np.flatnonzero(self.is_last[ids]) * 4 + 4
+        if len(ends) != len(words):
+            yield from self._ids(words)
+            return
+        ids, start = ids.tobytes(), 0
+        for end in ends.tolist():
+            yield ids[start:end]
+            start = end
+
+    def learn(self, words: list[bytes]) -> None:
+        """Adds new words, those of letters and final punctuation by their two parts."""
+        parts, others = {}, set()
+        for word in words:
+            letters = word.lower().rstrip(PUNCTUATION)
+            if letters and letters.decode().isalpha():
+                parts[word] = letters, word[len(letters) :]
+                others.add(word[len(letters) :])
+            else:
+                others.add(word)
+        for new, encode in (({letters for letters, _ in parts.values()}, self._ids_of_letters), (others, self._ids)):
+            new = [word for word in new if word not in self.known]
+            for start in range(0, len(new), WORDS_AT_ONCE):
+                some = new[start : start + WORDS_AT_ONCE]
+                self.known.update(zip(some, encode(some)))
+        self.known.update((word, self.known[letters] + self.known[rest]) for word, (letters, rest) in parts.items())
 
     def encode(self, texts: pa.Array, end_id: int) -> Iterator[bytes]:
         """For each text the bytes of its ids and of the end id, as 32-bit numbers."""
         end = np.array([end_id], "<u4").tobytes()
-        for text in texts:
-            words = (text.as_py() or "").encode().split()
-            new = list(set(words) - self.known.keys())
-            if len(self.known) + len(new) > KNOWN_WORDS:
-                self.known, new = {}, list(set(words))
-            for start in range(0, len(new), 5000):
-                some = new[start : start + 5000]
-                found = self.tokenizer.encode_batch_fast([w.decode() for w in some], add_special_tokens=False)
-                self.known.update((word, np.array(f.ids, "<u4").tobytes()) for word, f in zip(some, found))
-            yield b"".join([*map(self.known.__getitem__, words), end])
+        for start in range(0, len(texts), TEXTS_AT_ONCE):
+            some = [(text or "").encode().split() for text in texts.slice(start, TEXTS_AT_ONCE).to_pylist()]
+            if len(self.known) > KNOWN_WORDS:
+                self.known = {}
+            self.learn([word for word in set().union(*some) if word not in self.known])
+            for words in some:
+                yield b"".join([*map(self.known.__getitem__, words), end])
+
+
+@lru_cache(maxsize=1)
+def encoder_of(definition: str) -> WordEncoder:
+    """The encoder that the tasks of a worker process share, with the words it knows."""
+    return WordEncoder(definition)
 
 
 def file_order() -> tuple[Column, Column]:
@@ -189,7 +233,7 @@ def write_token_files(docs: DataFrame, definition: str, path: str, end_id: int =
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, doc_ids, chunks, size = WordEncoder(definition), [], [], 0
+        encoder, doc_ids, chunks, size = encoder_of(definition), [], [], 0
         for batch in batches:
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"], end_id)):
                 doc_ids.append(doc_id)

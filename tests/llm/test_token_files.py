@@ -6,6 +6,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -57,6 +58,15 @@ def test_files_give_every_document_back_in_order(spark, docs, texts, tmp_path, i
     assert all(r.crc == zlib.crc32(r.token_bytes) for r in rows)
 
 
+def test_words_are_encoded_as_the_library_encodes_texts():
+    odd = ["It's THE end. The end?!", "ΣΑΣ. σας Σ", "a<|endoftext|>b <|ENDOFTEXT|> A<|endoftext|>.", "x'll. Don't, I'D", "e\u0301t\u00c9. E\u0301", "...", "a.b. c1. 1. ½", "漢字。 ﬁn. İI.", "\x1cA.\x85b"]
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], bpe.VOCABULARY))
+    encoder = token_files.WordEncoder(bpe.read_tokenizer())
+    for _ in range(2):
+        found = [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(pa.array(odd), 7)]
+        assert found == [tokenizer.encode(text, add_special_tokens=False).ids + [7] for text in odd]
+
+
 def test_one_document_is_read_alone():
     chunks = [np.arange(n, dtype="<u4").tobytes() for n in (3, 1, 0, 2000)]
     file = token_files.TokenFile(token_files.TokenFile.encode([None, -4, 9, 2**40], chunks))
