@@ -36,6 +36,7 @@ from .texts import documents
 
 VOCABULARY = "word_bpe_49k.json"
 ROWS_AT_ONCE = 500
+WORDS_AT_ONCE = 2000
 
 
 def read_tokenizer(folder: str | None = None, name: str = VOCABULARY) -> str:
@@ -116,8 +117,10 @@ def encode(docs: DataFrame, definition: str, text: str = "text") -> DataFrame:
                     known, bucket = {}, of
                 words = inflate.decompress(packed.as_py()).split(b"\n")
                 new = [word for word in words if word not in known]
-                for word, found in zip(new, tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
-                    known[word] = np.array(found.ids, np.int32).tobytes()
+                for start in range(0, len(new), WORDS_AT_ONCE):
+                    some = new[start : start + WORDS_AT_ONCE]
+                    for word, found in zip(some, tokenizer.encode_batch_fast([w.decode() for w in some], add_special_tokens=False)):
+                        known[word] = np.array(found.ids, np.int32).tobytes()
                 ids = [known[word] for word in words]
                 lengths = np.array([len(x) // 4 for x in ids], np.int32)
                 coded.append(deflate.compress(lengths.tobytes() + b"".join(ids)))
