@@ -1,7 +1,7 @@
 """Token ids of a corpus as binary files with compressed document boundaries.
 
-A file holds the ids of many documents, one after another, as 32-bit numbers, so
-a training job can map it into memory and cut samples anywhere. Where documents
+A file holds the ids of many documents, one after another, as 16-bit numbers (32-bit
+for vocabularies beyond 65,536), so a training job can map it into memory and cut samples anywhere. Where documents
 end and which doc_ids they have are two rising sequences, each kept in Elias-Fano
 form: the lower bits of all values packed side by side, the upper bits as gaps in a
 string of bits. That takes about two bits a value more than the lower bits, where a
@@ -10,8 +10,8 @@ value without reading those before it.
 
 Layout; the header's numbers are big-endian, so that SQL can read them, all others little-endian::
 
-    magic (8 bytes) | documents, documents without an id, ids, bytes of ends, bytes of doc_ids (5 x 64 bits)
-    ends in Elias-Fano form | doc_ids in Elias-Fano form | padding to 4 bytes | ids (32 bits each) | line feed
+    magic (8 bytes) | documents, documents without an id, ids, bytes of an id, bytes of ends, bytes of doc_ids (6 x 64 bits)
+    ends in Elias-Fano form | doc_ids in Elias-Fano form | padding to 4 bytes | ids | line feed
 
 Files follow one another in ascending doc_id order, as do the documents in them.
 They are written and read by Spark's own sources, so they can lie in any store that
@@ -26,8 +26,10 @@ Repeated rows are written as often as they occur. A document longer than
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -39,13 +41,13 @@ from .bpe import pieces_of, read_tokenizer, tokenizer_of
 from .texts import documents
 
 END_ID = 1
-#: A file ends after the document that brings it to this many ids (64 MB).
+#: A file ends after the document that brings it to this many ids (32 MB).
 IDS_PER_FILE = 1 << 24
 DOCUMENTS_AT_ONCE = 1000
 SAMPLED = 512
 MAGIC = b"TOKENS01"
-HEADER = len(MAGIC) + 5 * 8
-#: Distinct words whose ids a worker process remembers before it starts anew (about 200 MB).
+HEADER = len(MAGIC) + 6 * 8
+#: Distinct words whose ids a worker process remembers before it forgets half of them (about 200 MB).
 KNOWN_WORDS = 1_000_000
 WORDS_AT_ONCE = 2000
 TEXTS_AT_ONCE = 100
@@ -128,18 +130,18 @@ class TokenFile:
         data = memoryview(data)
         if data[: len(MAGIC)] != MAGIC:
             raise ValueError("not a token file")
-        counts = np.frombuffer(data, ">u8", 5, len(MAGIC)).astype(np.int64).tolist()
-        self.n_documents, self.n_unnamed, self.n_ids, ends, names = counts
+        counts = np.frombuffer(data, ">u8", 6, len(MAGIC)).astype(np.int64).tolist()
+        self.n_documents, self.n_unnamed, self.n_ids, width, ends, names = counts
         self.ends = EliasFano(data[HEADER : HEADER + ends])
         self.names = EliasFano(data[HEADER + ends : HEADER + ends + names])
-        self.ids = np.frombuffer(data, np.uint32, self.n_ids, -(-(HEADER + ends + names) // 4) * 4)
+        self.ids = np.frombuffer(data, f"<u{width}", self.n_ids, -(-(HEADER + ends + names) // 4) * 4)
 
     @staticmethod
-    def encode(doc_ids: list[int | None], chunks: list[bytes]) -> bytes:
+    def encode(doc_ids: list[int | None], chunks: list[bytes], width: int) -> bytes:
         named = np.array([i for i in doc_ids if i is not None], np.int64)
-        lengths = np.cumsum([len(c) // 4 for c in chunks]).astype(np.uint64)
+        lengths = np.cumsum([len(c) // width for c in chunks]).astype(np.uint64)
         ends, names = EliasFano.encode(lengths), EliasFano.encode(_order_of(named))
-        counts = np.array([len(doc_ids), len(doc_ids) - len(named), lengths[-1], len(ends), len(names)], ">u8")
+        counts = np.array([len(doc_ids), len(doc_ids) - len(named), lengths[-1], width, len(ends), len(names)], ">u8")
         head = MAGIC + counts.tobytes() + ends + names
         return b"".join([head, bytes(-len(head) % 4), *chunks])
 
@@ -164,16 +166,18 @@ class WordEncoder:
     def __init__(self, definition: str):
         self.tokenizer, self.known = tokenizer_of(definition), {}
         self.is_last = np.array([piece.endswith(WORD_END) for piece in pieces_of(definition).to_pylist()])
+        #: Bytes of an id.
+        self.width = 2 if len(self.is_last) <= 1 << 16 else 4
 
     def _ids(self, words: list[bytes]) -> Iterator[bytes]:
         """The ids of any words, one by one."""
         for found in self.tokenizer.encode_batch_fast([word.decode() for word in words], add_special_tokens=False):
-            yield np.array(found.ids, "<u4").tobytes()
+            yield np.array(found.ids, f"<u{self.width}").tobytes()
 
     def _ids_of_letters(self, words: list[bytes]) -> Iterator[bytes]:
         """The ids of words of letters, encoded as one text and parted after each word's last piece."""
-        ids = np.array(self.tokenizer.encode_batch_fast([b" ".join(words).decode()], add_special_tokens=False)[0].ids, "<u4")
-        ends = np.flatnonzero(self.is_last[ids]) * 4 + 4
+        ids = np.array(self.tokenizer.encode_batch_fast([b" ".join(words).decode()], add_special_tokens=False)[0].ids, f"<u{self.width}")
+        ends = (np.flatnonzero(self.is_last[ids]) + 1) * self.width
         if len(ends) != len(words):
             yield from self._ids(words)
             return
@@ -200,12 +204,15 @@ class WordEncoder:
         self.known.update((word, self.known[letters] + self.known[rest]) for word, (letters, rest) in parts.items())
 
     def encode(self, texts: pa.Array, end_id: int) -> Iterator[bytes]:
-        """For each text the bytes of its ids and of the end id, as 32-bit numbers."""
-        end = np.array([end_id], "<u4").tobytes()
+        """For each text the bytes of its ids and of the end id."""
+        end = np.array([end_id], f"<u{self.width}").tobytes()
         for start in range(0, len(texts), TEXTS_AT_ONCE):
-            some = [(text or "").encode().split() for text in texts.slice(start, TEXTS_AT_ONCE).to_pylist()]
+            some = [(text or "").encode() for text in texts.slice(start, TEXTS_AT_ONCE).to_pylist()]
+            # Lower case makes fewer words, but may turn other text into a special token.
+            some = [(text if b"<|" in text else text.lower()).split() for text in some]
             if len(self.known) > KNOWN_WORDS:
-                self.known = {}
+                # Common words come first in any text, so the older half is worth more.
+                self.known = dict(islice(self.known.items(), KNOWN_WORDS // 2))
             self.learn([word for word in set().union(*some) if word not in self.known])
             for words in some:
                 yield b"".join([*map(self.known.__getitem__, words), end])
@@ -238,12 +245,12 @@ def write_token_files(docs: DataFrame, definition: str, path: str, end_id: int =
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"], end_id)):
                 doc_ids.append(doc_id)
                 chunks.append(ids)
-                size += len(ids) // 4
+                size += len(ids) // encoder.width
                 if size >= ids_per_file:
-                    yield pa.RecordBatch.from_pydict({"content": [TokenFile.encode(doc_ids, chunks)]})
+                    yield pa.RecordBatch.from_pydict({"content": [TokenFile.encode(doc_ids, chunks, encoder.width)]})
                     doc_ids, chunks, size = [], [], 0
         if doc_ids:
-            yield pa.RecordBatch.from_pydict({"content": [TokenFile.encode(doc_ids, chunks)]})
+            yield pa.RecordBatch.from_pydict({"content": [TokenFile.encode(doc_ids, chunks, encoder.width)]})
 
     # The text's hash is part of the order, so that rows sharing a doc_id can be parted too.
     order = [F.col("doc_id").asc_nulls_first(), F.xxhash64("text")]
@@ -259,40 +266,44 @@ def write_token_files(docs: DataFrame, definition: str, path: str, end_id: int =
     heads.select("part", "number", *starts, "n_documents", "n_ids").write.parquet(f"{path}/starts")
 
 
-def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """Every document of the files: doc_id, start (ids of all documents before it), n_tokens and its ids as ``token_bytes``."""
+def read_token_files(spark: SparkSession, path: str, with_ids: bool = True) -> DataFrame:
+    """Every document of the files: doc_id, start (ids of all documents before it), n_tokens, ids_crc32 and token_ids.
+
+    The checksum is that of the ids as little-endian 32-bit numbers. The ids themselves may be left out.
+    """
 
     def documents_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, number, content in zip(batch["part"].to_pylist(), batch["number"].to_pylist(), batch["content"]):
                 file = TokenFile(content.as_buffer())
-                ends = file.ends.values().astype(np.int64)
-                starts = np.concatenate([[0], ends])[:-1]
+                bounds = np.append(0, file.ends.values().astype(np.int64))
                 doc_ids = file.doc_ids()
                 for i in range(0, file.n_documents, DOCUMENTS_AT_ONCE):
-                    some = slice(i, i + DOCUMENTS_AT_ONCE)
-                    n = len(starts[some])
-                    yield pa.RecordBatch.from_pydict(
-                        {
-                            "part": pa.array([part] * n, pa.int32()),
-                            "number": pa.array([number] * n, pa.int32()),
-                            "doc_id": pa.array(doc_ids[some], pa.int64()),
-                            "start": starts[some],
-                            "n_tokens": (ends - starts)[some],
-                            "token_bytes": pa.array([file.ids[a:b].tobytes() for a, b in zip(starts[some], ends[some])], pa.binary()),
-                        }
-                    )
+                    some = bounds[i : i + DOCUMENTS_AT_ONCE + 1]
+                    n, ids = len(some) - 1, file.ids[some[0] : some[-1]].astype("<u4")
+                    some, first = some - some[0], some[0]
+                    columns = {
+                        "part": pa.array([part] * n, pa.int32()),
+                        "number": pa.array([number] * n, pa.int32()),
+                        "doc_id": pa.array(doc_ids[i : i + n], pa.int64()),
+                        "start": first + some[:-1],
+                        "n_tokens": np.diff(some),
+                        "ids_crc32": pa.array([zlib.crc32(ids[a:b]) for a, b in zip(some[:-1], some[1:])], pa.int64()),
+                    }
+                    if with_ids:
+                        columns["token_ids"] = pa.ListArray.from_arrays(some.astype(np.int32), ids.view(np.int32))
+                    yield pa.RecordBatch.from_pydict(columns)
 
     files = spark.read.format("binaryFile").load(f"{path}/files").where(F.length("content") > 0).select(*file_order(), "content")
-    found = files.mapInArrow(documents_of, "part int, number int, doc_id long, start long, n_tokens long, token_bytes binary")
+    schema = "part int, number int, doc_id long, start long, n_tokens long, ids_crc32 long" + ", token_ids array<int>" * with_ids
+    found = files.mapInArrow(documents_of, schema)
     # 16 bytes for each file: 25 MB for the files of 100 TB.
     starts = F.broadcast(spark.read.parquet(f"{path}/starts").select("part", "number", "first_id"))
-    start = (F.col("first_id") + F.col("start")).alias("start")
-    return found.join(starts, ["part", "number"]).select("doc_id", start, "n_tokens", "token_bytes")
+    return found.join(starts, ["part", "number"]).withColumn("start", F.col("first_id") + F.col("start")).drop("part", "number", "first_id")
 
 
 def digest_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Writes the documents' ids to files and returns start, length and checksum of every document found there."""
     path = new_run_folder(spark, "token-files")
     write_token_files(documents(spark, folder), read_tokenizer(), path)
-    return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("token_bytes").alias("ids_crc32"))
+    return read_token_files(spark, path, with_ids=False)

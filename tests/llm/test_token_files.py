@@ -8,7 +8,6 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from estatepulse.llm import bpe, token_files
@@ -47,15 +46,15 @@ def wanted_documents(texts):
 def test_files_give_every_document_back_in_order(spark, docs, texts, tmp_path, ids_per_file):
     path = str(tmp_path / "tokens")
     token_files.write_token_files(docs, bpe.read_tokenizer(), path, ids_per_file=ids_per_file)
-    rows = token_files.read_token_files(spark, path).withColumn("crc", F.crc32("token_bytes")).orderBy("start").collect()
-    got = [(r.doc_id, np.frombuffer(r.token_bytes, "<u4").tolist()) for r in rows]
+    rows = token_files.read_token_files(spark, path).orderBy("start").collect()
+    got = [(r.doc_id, r.token_ids) for r in rows]
     wanted = wanted_documents(texts)
     assert sorted(got, key=str) == sorted(wanted, key=str)
     places = [(i is not None, i or 0) for i, _ in got]
     assert places == sorted(places)
     assert [r.n_tokens for r in rows] == [len(ids) for _, ids in got]
     assert [r.start for r in rows] == np.cumsum([0] + [len(ids) for _, ids in got])[:-1].tolist()
-    assert all(r.crc == zlib.crc32(r.token_bytes) for r in rows)
+    assert all(r.ids_crc32 == zlib.crc32(np.array(r.token_ids, "<u4").tobytes()) for r in rows)
 
 
 def test_words_are_encoded_as_the_library_encodes_texts():
@@ -63,13 +62,13 @@ def test_words_are_encoded_as_the_library_encodes_texts():
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], bpe.VOCABULARY))
     encoder = token_files.WordEncoder(bpe.read_tokenizer())
     for _ in range(2):
-        found = [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(pa.array(odd), 7)]
+        found = [np.frombuffer(ids, "<u2").tolist() for ids in encoder.encode(pa.array(odd), 7)]
         assert found == [tokenizer.encode(text, add_special_tokens=False).ids + [7] for text in odd]
 
 
 def test_one_document_is_read_alone():
     chunks = [np.arange(n, dtype="<u4").tobytes() for n in (3, 1, 0, 2000)]
-    file = token_files.TokenFile(token_files.TokenFile.encode([None, -4, 9, 2**40], chunks))
+    file = token_files.TokenFile(token_files.TokenFile.encode([None, -4, 9, 2**40], chunks, 4))
     assert file.doc_ids() == [None, -4, 9, 2**40]
     assert [len(file.document(i)) for i in range(4)] == [3, 1, 0, 2000]
     assert file.document(3)[-1] == 1999
