@@ -7,7 +7,8 @@ whose number is fixed by the period, so there is no cross join and no range
 join: a lease becomes the period months whose last day it covers, and the
 snapshot is an equi-join on (unit, month).
 
-Orders and readings are summed per (unit, month) first, which bounds the rows of
+Amounts are added exactly (``functions.exact_sum``), so the same rows give the same
+digits however they are partitioned. Orders and readings are summed per (unit, month) first, which bounds the rows of
 even the busiest unit by the number of months before they are joined to units.
 """
 
@@ -18,6 +19,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from estatepulse.functions.exact_sum import scale_of, total, whole_of
 from estatepulse.functions.sla import is_sla_compliant
 from estatepulse.schema import DEFAULT_PERIOD, Period
 
@@ -143,10 +145,13 @@ def lease_snapshot(units: DataFrame, leases: DataFrame, period: Period = DEFAULT
 
 def occupancy_rent(snapshot: DataFrame) -> DataFrame:
     """Active units, occupied units and earned rent per property and month."""
-    return snapshot.groupBy("property_id", "month").agg(
-        F.count(F.lit(1)).alias("total_units"),
+    by_scale = snapshot.groupBy("property_id", "month", scale_of("monthly_rent_usd").alias("scale")).agg(
+        F.count(F.lit(1)).alias("units"), F.sum("occupied").alias("occupied"), F.sum(whole_of("monthly_rent_usd")).alias("whole")
+    )
+    return by_scale.groupBy("property_id", "month").agg(
+        F.sum("units").cast("long").alias("total_units"),
         F.sum("occupied").cast("long").alias("occupied_units"),
-        F.sum("monthly_rent_usd").alias("earned_monthly_rent_usd"),
+        total("scale", "whole").alias("earned_monthly_rent_usd"),
     )
 
 
@@ -207,19 +212,16 @@ def maintenance_sla(units: DataFrame, work_orders: DataFrame) -> DataFrame:
 
 def energy_by_property_month(units: DataFrame, readings: DataFrame) -> DataFrame:
     """Sum of accepted kWh per property and calendar month."""
-    per_unit = readings.groupBy("unit_id", F.trunc("reading_month", "month").alias("month")).agg(
-        F.sum("energy_kwh").alias("energy")
-    )
-    return (
-        _to_property(per_unit, units)
-        .groupBy("property_id", "month")
-        .agg(F.sum("energy").alias("energy_kwh"))
-    )
+    month, scale = F.trunc("reading_month", "month").alias("month"), scale_of("energy_kwh").alias("scale")
+    per_unit = readings.groupBy("unit_id", month, scale).agg(F.sum(whole_of("energy_kwh")).alias("whole"))
+    per_property = _to_property(per_unit, units).groupBy("property_id", "month", "scale").agg(F.sum("whole").alias("whole"))
+    return per_property.groupBy("property_id", "month").agg(total("scale", "whole").alias("energy_kwh"))
 
 
 def property_area(units: DataFrame) -> DataFrame:
     """Floor area of all accepted units per property, inactive ones included."""
-    return units.groupBy("property_id").agg(F.sum("floor_area_sqm").alias("floor_area_sqm"))
+    by_scale = units.groupBy("property_id", scale_of("floor_area_sqm").alias("scale")).agg(F.sum(whole_of("floor_area_sqm")).alias("whole"))
+    return by_scale.groupBy("property_id").agg(total("scale", "whole").alias("floor_area_sqm"))
 
 
 def ratio(num: str, den: str) -> Column:
