@@ -130,8 +130,8 @@ def arrival_classify(filtered: DataFrame, inventory: DataFrame) -> DataFrame:
     )
 
 
-def audit_rows(classified: DataFrame) -> DataFrame:
-    """Accepted arrivals as audit records (not yet deduplicated)."""
+def audit_rows(classified: DataFrame, *others: str) -> DataFrame:
+    """Accepted arrivals as audit records (not yet deduplicated), with other columns if wanted."""
     accepted = classified.filter(F.col("status") == "accepted")
     identity = json_array(F.col("bucket"), F.col("object_key"), F.coalesce(F.col("version_id"), F.col("inventory_etag")))
     key = F.concat(F.lit("audit/"), F.sha2(F.encode(identity, "UTF-8"), 256), F.lit(".json"))
@@ -144,6 +144,7 @@ def audit_rows(classified: DataFrame) -> DataFrame:
         "version_id",
         F.col("inventory_etag").alias("etag"),
         "status",
+        *others,
     )
 
 

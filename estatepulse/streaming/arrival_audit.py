@@ -1,52 +1,63 @@
 """Structured Streaming audit of raw-file arrivals.
 
-Notification files are read as a stream; every micro-batch is filtered,
-classified against the object inventory (a stream-static join) and its accepted
-records are written to ``<table>/batches/batch_id=<n>``. Rewriting the folder
-of a batch id replaces a retried batch instead of adding to it, and the query
-checkpoint makes a restart resume after the last committed batch, so each
-notice is processed exactly once. The audit table is the union of the batch
-folders deduplicated by ``audit_key`` (all copies of a key carry the same
-values); ``compact`` writes that deduplicated snapshot.
+Notification files are read as a stream. Every micro-batch is filtered, classified
+against the object inventory as it is at that moment, and upserted into the audit
+table by key (``sources.audit_store``). The query checkpoint makes a restart resume
+after the last finished batch, and a batch that is tried again changes nothing it has
+stored, so each notice counts once.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from estatepulse.operators import arrivals as A
+from estatepulse.sources.audit_store import AuditStore
+
 
+def audit_batch_writer(read_inventory: Callable[[SparkSession], DataFrame], table_path: str) -> Callable[[DataFrame, int], None]:
+    """The ``foreachBatch`` function that audits one micro-batch.
 
-def audit_batch_writer(inventory: DataFrame, table_path: str):
-    """The ``foreachBatch`` function writing one micro-batch's accepted records."""
+    ``read_inventory`` is called for every batch, so that objects stored since the
+    stream began are found.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        arrivals = A.arrival_filter(batch)
-        # Only inventory rows of objects named in this batch take part in the lookup;
-        # the batch's key set is small, so the semi-join streams the inventory past it
-        # instead of shuffling the whole inventory for every micro-batch.
-        touched = arrivals.select(F.col("bucket"), F.col("object_key")).distinct()
-        relevant = inventory.join(touched, ["bucket", "object_key"], "left_semi")
-        rows = A.audit_rows(A.arrival_classify(arrivals, relevant))
-        rows.write.mode("overwrite").parquet(f"{table_path}/batches/batch_id={batch_id}")
+        spark = batch.sparkSession
+        # Identical copies of a notice are told from others that merely share its id.
+        notice = F.struct("delivery_id", F.xxhash64("Records").alias("content")).alias("delivery_id")
+        notices = batch.select(notice, "Records")
+        arrivals = A.arrival_filter(notices)
+        # The keys of a batch are few: the semi-join streams the inventory past them
+        # instead of shuffling all of it for every batch.
+        touched = arrivals.select("bucket", "object_key").distinct()
+        relevant = read_inventory(spark).join(touched, ["bucket", "object_key"], "left_semi")
+        accepted = A.audit_rows(A.arrival_classify(arrivals, relevant), "delivery_id", "record_index")
+        # Stored once, so that the table and the counts rest on one look at the inventory.
+        path = f"{table_path}/accepted/batch_id={batch_id}"
+        accepted.write.mode("overwrite").parquet(path)
+        accepted = spark.read.schema(accepted.schema).parquet(path)
+        per_notice = accepted.groupBy("delivery_id").agg(F.count_distinct("record_index").alias("n"))
+        counted = notices.select("delivery_id").join(per_notice, "delivery_id", "left").select(
+            F.col("delivery_id.delivery_id").alias("delivery_id"), F.coalesce("n", F.lit(0)).cast("long").alias("files_audited")
+        )
+        AuditStore(spark, table_path).store_batch(batch_id, accepted, counted)
 
     return write
 
 
 def start_audit_stream(
     notices: DataFrame,
-    inventory: DataFrame,
-    table_path: str,
+    write_batch: Callable[[DataFrame, int], None],
     checkpoint_path: str,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Starts the audit stream over a streaming frame of notifications."""
-    writer = (
-        notices.writeStream.foreachBatch(audit_batch_writer(inventory, table_path))
-        .option("checkpointLocation", checkpoint_path)
-    )
+    """Starts the audit over a streaming frame of notifications; ``audit_batch_writer`` gives ``write_batch``."""
+    writer = notices.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
@@ -61,23 +72,11 @@ def notice_stream(spark: SparkSession, landing_path: str, schema, files_per_batc
     )
 
 
-def read_audit_log(spark: SparkSession, table_path: str) -> DataFrame:
-    """Every committed batch's accepted records with their ``batch_id``."""
-    return spark.read.parquet(f"{table_path}/batches")
-
-
 def read_audit_table(spark: SparkSession, table_path: str) -> DataFrame:
     """One row per audit key."""
-    return read_audit_log(spark, table_path).drop("batch_id").dropDuplicates(["audit_key"]).select(*A.AUDIT_COLUMNS)
+    return AuditStore(spark, table_path).read()
 
 
 def files_audited(spark: SparkSession, table_path: str) -> DataFrame:
-    """Accepted records per committed batch, repeats included."""
-    return read_audit_log(spark, table_path).groupBy("batch_id").agg(
-        F.count(F.lit(1)).cast("long").alias("files_audited")
-    )
-
-
-def compact(spark: SparkSession, table_path: str, snapshot_path: str) -> None:
-    """Writes the deduplicated audit table to ``snapshot_path``."""
-    read_audit_table(spark, table_path).write.mode("overwrite").parquet(snapshot_path)
+    """Accepted records of every notice and of its batch, repeats and batches without any included."""
+    return AuditStore(spark, table_path).files_audited()
