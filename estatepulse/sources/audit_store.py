@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 from estatepulse.operators.arrivals import AUDIT_COLUMNS
 
-BUCKETS = 256
+#: Enough for some ten million objects; a larger table should begin with more.
+BUCKETS = 32
 AUDIT_SCHEMA = ", ".join(f"{c} {'long' if c == 'size_bytes' else 'string'}" for c in AUDIT_COLUMNS)
 NOTICE_SCHEMA = "delivery_id long, files_audited long, batch_id long"
 STATE_SCHEMA = "batch_id long, n_buckets int, written_by array<struct<bucket int, batch_id long>>"

@@ -16,14 +16,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from estatepulse.operators import arrivals as A
-from estatepulse.sources.audit_store import AuditStore
+from estatepulse.sources.audit_store import BUCKETS, AuditStore
 
 
-def audit_batch_writer(read_inventory: Callable[[SparkSession], DataFrame], table_path: str) -> Callable[[DataFrame, int], None]:
+def audit_batch_writer(
+    read_inventory: Callable[[SparkSession], DataFrame], table_path: str, n_buckets: int = BUCKETS
+) -> Callable[[DataFrame, int], None]:
     """The ``foreachBatch`` function that audits one micro-batch.
 
     ``read_inventory`` is called for every batch, so that objects stored since the
-    stream began are found.
+    stream began are found. ``n_buckets`` counts for a new table only.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -45,7 +47,7 @@ def audit_batch_writer(read_inventory: Callable[[SparkSession], DataFrame], tabl
         counted = notices.select("delivery_id").join(per_notice, "delivery_id", "left").select(
             F.col("delivery_id.delivery_id").alias("delivery_id"), F.coalesce("n", F.lit(0)).cast("long").alias("files_audited")
         )
-        AuditStore(spark, table_path).store_batch(batch_id, accepted, counted)
+        AuditStore(spark, table_path, n_buckets).store_batch(batch_id, accepted, counted)
 
     return write
 
