@@ -19,6 +19,7 @@ are encoded like any others; a word of any length is one word.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import zlib
 from collections.abc import Callable, Iterator
@@ -85,10 +86,16 @@ def packed_text(texts: pa.Array) -> pa.Array:
     return pa.array([deflate.compress((text or "").encode()) for text in texts.to_pylist()], pa.binary())
 
 
-def encode(docs: DataFrame, definition: str, text: str = "text") -> DataFrame:
-    """The documents with ``token_ids`` (array of int) in place of the text column."""
+def encode(docs: DataFrame, definition: str, text: str = "text", results: str = "token_ids array<int>",
+           results_of: Callable[[pa.ListArray], list] = lambda ids: [ids]) -> DataFrame:
+    """The documents with ``token_ids`` (array of int) in place of the text column.
+
+    If only something made from the ids is wanted, ``results_of`` gives it for a list of rows, as the
+    columns that ``results`` names: the ids then needn't pass through Spark to further Python workers.
+    """
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    others = [c for c in docs.columns if c not in (text, "token_ids")]
+    made = T.StructType.fromDDL(results)
+    others = [c for c in docs.columns if c != text and c not in made.names]
     kept = T.StructType([docs.schema[c] for c in others])
     blocks = docs.select(
         F.pmod(F.xxhash64(*others, text), F.lit(3 * parts)).alias("block_of_texts"),
@@ -146,7 +153,7 @@ def encode(docs: DataFrame, definition: str, text: str = "text") -> DataFrame:
             chunks.append(tokens[np.repeat(starts[spots] - ends + here, here) + np.arange(ends[-1] if len(ends) else 0)])
         offsets = np.concatenate([[0], np.cumsum([len(c) for c in chunks])]).astype(np.int32)
         ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(chunks), pa.int32()))
-        return pa.table({"others": texts["others"], "token_ids": ids})
+        return pa.table([texts["others"], *results_of(ids)], ["others", *made.names])
 
     coded = (
         blocks.groupBy("block_of_texts")
@@ -155,20 +162,18 @@ def encode(docs: DataFrame, definition: str, text: str = "text") -> DataFrame:
         .sortWithinPartitions("bucket")
         .mapInArrow(encode_words, "block_of_texts long, bucket int, ids binary")
     )
-    schema = T.StructType([T.StructField("others", kept if others else T.IntegerType()), T.StructField("token_ids", T.ArrayType(T.IntegerType()))])
+    schema = T.StructType([T.StructField("others", kept if others else T.IntegerType()), *made])
     placed = blocks.groupBy("block_of_texts").cogroup(coded.groupBy("block_of_texts")).applyInArrow(place_ids, schema)
-    return placed.select(*[F.col("others")[c].alias(c) for c in others], "token_ids")
+    return placed.select(*[F.col("others")[c].alias(c) for c in others], *made.names)
 
 
-def joined(rows: pa.Array, strings_of: Callable[[pa.Array], pa.Array]) -> pa.Array:
+def joined(rows: pa.ListArray, strings_of: Callable[[pa.Array], pa.Array]) -> Iterator[pa.Array]:
     """For every list of ids their strings, joined by single spaces; some rows at a time, to bound memory."""
-    found = [pa.array([], pa.string())]
     for start in range(0, len(rows), ROWS_AT_ONCE):
         some = rows.slice(start, ROWS_AT_ONCE)
         offsets = pc.subtract(some.offsets, some.offsets[0]).cast(pa.int64())
         lists = pa.LargeListArray.from_arrays(offsets, strings_of(some.flatten()).cast(pa.large_string()))
-        found.append(pc.binary_join(lists, pa.scalar(" ", pa.large_string())).cast(pa.string()))
-    return pa.concat_arrays(found)
+        yield pc.binary_join(lists, pa.scalar(" ", pa.large_string())).cast(pa.string())
 
 
 def decoded(ids: Column, definition: str) -> Column:
@@ -177,24 +182,22 @@ def decoded(ids: Column, definition: str) -> Column:
 
     @F.arrow_udf("string")
     def decode(rows: pa.Array) -> pa.Array:
-        return joined(rows, pieces.take)
+        return pa.concat_arrays([pa.array([], pa.string()), *joined(rows, pieces.take)])
 
     return decode(F.coalesce(ids, F.array().cast("array<int>")))
 
 
-@F.arrow_udf(T.StringType())
-def decimals(rows: pa.Array) -> pa.Array:
-    """Ids written as decimal numbers, joined by single spaces."""
-    return joined(rows, lambda ids: ids.cast(pa.string()))
-
-
 def digest_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Token count and digests of the ids and of the decoded text for every document."""
     definition = read_tokenizer()
-    coded = encode(documents(spark, folder).select("doc_id", "text"), definition)
-    return coded.select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(decimals("token_ids"), 256).alias("ids_sha256"),
-        F.sha2(decoded(F.col("token_ids"), definition), 256).alias("decoded_sha256"),
-    )
+    pieces = pieces_of(definition)
+
+    def digests(rows: pa.ListArray, strings_of: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        return pa.array([hashlib.sha256(text.as_buffer()).hexdigest() for some in joined(rows, strings_of) for text in some], pa.string())
+
+    def results_of(rows: pa.ListArray) -> list[pa.Array]:
+        lengths = rows.value_lengths().cast(pa.int64())
+        return [lengths, digests(rows, lambda ids: ids.cast(pa.string())), digests(rows, pieces.take)]
+
+    results = "n_tokens long, ids_sha256 string, decoded_sha256 string"
+    return encode(documents(spark, folder).select("doc_id", "text"), definition, results=results, results_of=results_of)
