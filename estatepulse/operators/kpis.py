@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from estatepulse.functions.exact_sum import scale_of, total, whole_of
@@ -293,3 +293,59 @@ def missing_readings(units: DataFrame, delivered: DataFrame, period: Period = DE
         F.coalesce("n_readings", F.lit(0)).cast("long").alias("rejected_readings"),
         F.coalesce("reason_codes", F.array().cast("array<string>")).alias("reason_codes"),
     )
+
+
+def maintenance_backlog(properties: DataFrame, units: DataFrame, work_orders: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Orders opened, closed and still waiting at month end, per accepted property and period month.
+
+    Orders are summed by unit and month before they meet their units, so a property with very many costs no more.
+    """
+    opened, closed = F.col("opened_date"), F.col("closed_date")
+    waiting = covered_month_ends(opened, F.date_sub(closed, 1), period)
+    none = F.lit(0).cast("long")
+
+    def counted(month: Column, kind: str) -> DataFrame:
+        columns = [(F.count(F.lit(1)) if c == kind else F.max(none)).alias(c) for c in ("opened_orders", "closed_orders", "backlog_orders")]
+        oldest = F.min(opened) if kind == "backlog_orders" else F.max(F.lit(None).cast("date"))
+        return work_orders.withColumn("month", month).groupBy("unit_id", "month").agg(*columns, oldest.alias("oldest_opened_date"))
+
+    by_unit = (
+        counted(F.trunc(opened, "month"), "opened_orders")
+        .unionByName(counted(F.trunc(closed, "month"), "closed_orders"))
+        .unionByName(counted(F.explode(waiting), "backlog_orders"))
+    )
+    sums = [F.sum(c).alias(c) for c in ("opened_orders", "closed_orders", "backlog_orders")]
+    by_property = by_unit.join(units.select("unit_id", "property_id"), "unit_id").groupBy("property_id", "month").agg(
+        *sums, F.min("oldest_opened_date").alias("oldest_opened_date")
+    )
+    grid = with_period_months(properties.select("property_id"), period).drop("month_end")
+    return grid.join(by_property, ["property_id", "month"], "left").fillna(0, ["opened_orders", "closed_orders", "backlog_orders"])
+
+
+def vacancy_periods(units: DataFrame, leases: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Every unbroken run of days of the period on which an active unit wasn't let, and its rent before.
+
+    Accepted leases of a unit don't overlap, so the days between one and the next are vacant,
+    and a unit has no more leases than the calendar has days.
+    """
+    active = units.filter(F.col("active") == 1).select("property_id", "unit_id")
+    let = leases.select("unit_id", "start_date", "end_date", "monthly_rent_usd", F.date_add("end_date", 1).alias("free_from"))
+    # The time before a unit's first lease; it sorts first.
+    before = active.select("unit_id", F.lit(period.start).alias("free_from"))
+    runs = let.unionByName(before, allowMissingColumns=True).withColumn(
+        "next_start", F.lead("start_date").over(Window.partitionBy("unit_id").orderBy(F.asc_nulls_first("start_date")))
+    )
+    free = runs.filter(F.col("free_from").isNotNull()).select(
+        "unit_id",
+        F.greatest("free_from", F.lit(period.start)).alias("vacant_from"),
+        F.least(F.date_sub("next_start", 1), F.lit(period.end)).alias("vacant_to"),
+        F.col("monthly_rent_usd").alias("last_monthly_rent_usd"),
+    )
+    return active.join(free.filter("vacant_from <= vacant_to"), "unit_id").select(
+        "property_id",
+        "unit_id",
+        "vacant_from",
+        "vacant_to",
+        (F.date_diff("vacant_to", "vacant_from") + 1).alias("vacant_days"),
+        "last_monthly_rent_usd",
+    )

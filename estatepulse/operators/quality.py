@@ -24,7 +24,7 @@ codes). Per-row outputs re-expand the counts with ``expand_counted``.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -360,7 +360,7 @@ class ValidationRun:
     def quarantine_counted(self, table: str) -> DataFrame:
         """Quarantined rows as (original columns, reason_code, run_id, _copies)."""
         ledger = self.ledgers[table]
-        raw_cols = [c for c in ledger.columns if not c.startswith("_")]
+        raw_cols = self.raw[table].columns
         first = ledger.filter(~F.col(ACCEPTED)).select(
             *raw_cols,
             F.col(FIRST_CODES).alias("reason_code"),
@@ -377,6 +377,74 @@ class ValidationRun:
         """One row per quarantined raw row with its original text, codes and run id."""
         return expand_counted(self.quarantine_counted(table), COPIES)
 
+    def quarantined_rows(self, table: str) -> DataFrame:
+        """Like ``quarantine``, with NULL and empty cells of every single copy as they were delivered.
+
+        Copies that differ only there share one ledger row. Where that can be (repeated rows with an
+        empty cell) the raw rows are counted again by their exact cells; all others come from the ledger.
+        """
+        cols, ledger = self.raw[table].columns, self.ledgers[table]
+        mixed = (F.col(COPIES) > 1) & reduce(lambda a, b: a | b, [F.coalesce(F.col(f"`{c}`") == "", F.lit(False)) for c in cols])
+        plain = replace(self, ledgers={table: ledger.filter(~mixed)}).quarantine_counted(table)
+        keys = [f"_key{i}" for i in range(len(cols))]
+        cells = [null_as_empty(F.col(f"`{c}`")).alias(k) for c, k in zip(cols, keys)]
+        groups = ledger.filter(mixed).select(*cells, FIRST_CODES, COPY_CODES, ACCEPTED)
+        exact = self.raw[table].groupBy(*[F.col(f"`{c}`") for c in cols]).agg(F.count(F.lit(1)).alias(COPIES))
+        # A window holds at most one row for each way to exchange NULL and empty text in one row.
+        first = F.row_number().over(Window.partitionBy(*keys).orderBy(*[F.col(f"`{c}`") for c in cols])) == 1
+        split = exact.select("*", *cells).join(groups, keys).withColumn("_first", first)
+        codes = F.array(
+            F.struct(F.col(FIRST_CODES).alias("codes"), (F.col("_first") & ~F.col(ACCEPTED)).cast("long").alias("n")),
+            F.struct(F.col(COPY_CODES).alias("codes"), (F.col(COPIES) - F.col("_first").cast("long")).alias("n")),
+        )
+        counted = split.withColumn("_by_code", F.explode(codes)).select(
+            *[F.col(f"`{c}`") for c in cols], F.col("_by_code.codes").alias("reason_code"), F.col("_by_code.n").alias(COPIES)
+        )
+        return expand_counted(plain.unionByName(counted.withColumn("run_id", F.lit(self.run_id))), COPIES)
+
+    def rejection_causes(self) -> DataFrame:
+        """The properties and units for which other rows were rejected, with their codes and the rows they block.
+
+        A row is blocked if its only code is that its parent is unknown. A unit that is
+        blocked itself passes what it blocks on to its property.
+        """
+        names = [s.name for s in SOURCES if s.parent]
+
+        def blocked(table: str) -> DataFrame:
+            code = C.UNKNOWN_PROPERTY if table == "units" else C.UNKNOWN_UNIT
+            return self.ledgers[table].filter(F.col(FIRST_CODES) == code)
+
+        # An id shared by several rows earns them another code, so a blocked unit's id is unique.
+        owner = blocked("units").select(F.col(t("unit_id")).alias("parent"), F.col(t("property_id")).alias("owner"))
+        by_unit = [
+            blocked(name).groupBy(F.col(t("unit_id")).alias("parent")).agg(F.count(F.lit(1)).alias("n")).withColumn("table", F.lit(name))
+            for name in names[1:]
+        ]
+        by_unit = reduce(DataFrame.unionByName, by_unit).join(owner, "parent", "left").select(
+            F.when(F.col("owner").isNull(), "units").otherwise("properties").alias("cause_table"),
+            F.coalesce("owner", "parent").alias("cause_id"),
+            "table",
+            "n",
+        )
+        of_units = owner.groupBy(F.col("owner").alias("cause_id")).agg(F.count(F.lit(1)).alias("n"))
+        causes = by_unit.unionByName(of_units.select(F.lit("properties").alias("cause_table"), "cause_id", F.lit("units").alias("table"), "n"))
+        counts = [F.coalesce(F.sum(F.when(F.col("table") == name, F.col("n"))), F.lit(0)).alias(f"blocked_{name}") for name in names]
+        causes = causes.groupBy("cause_table", "cause_id").agg(*counts)
+
+        def codes(table: str) -> DataFrame:
+            earned = F.concat_ws(";", F.nullif(F.col(FIRST_CODES), F.lit("")), F.when(F.col(COPIES) > 1, F.col(COPY_CODES)))
+            rows = self.ledgers[table].select(F.col(t(self.spec(table).id_column)).alias("cause_id"), F.explode(F.split(earned, ";")).alias("code"))
+            found = rows.filter("code != ''").groupBy("cause_id").agg(F.array_sort(F.collect_set("code")).alias("reason_codes"))
+            return found.withColumn("cause_table", F.lit(table))
+
+        known = codes("properties").unionByName(codes("units"))
+        return causes.join(known, ["cause_table", "cause_id"], "left").select(
+            "cause_table",
+            "cause_id",
+            F.coalesce("reason_codes", F.array().cast("array<string>")).alias("reason_codes"),
+            *[f"blocked_{name}" for name in names],
+        )
+
     def readings_by_unit_month(self) -> DataFrame:
         """Delivered meter readings per unit and month: whether one is accepted, their number and their codes."""
         later = F.when(F.col(COPIES) > 1, F.col(COPY_CODES))

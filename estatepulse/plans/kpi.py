@@ -160,6 +160,18 @@ def missing_readings(spark: SparkSession, data_dir: str, period: Period = DEFAUL
     return K.missing_readings(run.accepted("units"), run.readings_by_unit_month(), period)
 
 
+def maintenance_backlog(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Work orders that came in, were closed and were waiting at each month's end."""
+    acc = accepted(spark, data_dir, ["work_orders"], period)
+    return K.maintenance_backlog(acc.properties, acc.units, acc.work_orders, period)
+
+
+def vacancy_periods(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """When each active unit stood empty, also between month ends."""
+    acc = accepted(spark, data_dir, ["leases"], period)
+    return K.vacancy_periods(acc.units, acc.leases, period)
+
+
 def check_snapshot_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unit-months of active accepted units covered by two or more candidate leases.
 

@@ -6,7 +6,8 @@ earlier load left (``mart_properties`` and ``mart_facts``).
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import datetime as dt
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,8 @@ from estatepulse.schema import DEFAULT_PERIOD, Period
 from estatepulse.session import new_run_folder, written_tables
 from estatepulse.sources.mart_store import MartStore
 
+BACKFILL_SPAN = Period(dt.date(2025, 12, 1), dt.date(2026, 7, 31))
+
 
 @dataclass
 class Mart:
@@ -35,6 +38,14 @@ def existing_mart(spark: SparkSession, data_dir: str) -> Mart:
     return Mart(props, facts.select("month").distinct(), facts)
 
 
+def current_mart(store: MartStore, data_dir: str) -> Mart:
+    """The mart that the next load starts from: the one published last, else the one in ``data_dir``."""
+    version = store.current_version()
+    if version is None:
+        return existing_mart(store.spark, data_dir)
+    return Mart(*(store.read(name, version) for name in ("dim_property", "dim_month", "fact_property_month")))
+
+
 def merge(target: Mart, accepted_properties: DataFrame, kpis: DataFrame) -> Mart:
     """Properties first, then months, then facts; keys absent from this run stay."""
     stage = M.conform_fact(kpis)
@@ -97,12 +108,36 @@ def run_load(spark: SparkSession, target: Mart, accepted_properties: DataFrame,
 # --- registered queries -----------------------------------------------------------------
 
 
-def load_mart(spark: SparkSession, data_dir: str, mart_root: str | None = None) -> DataFrame:
-    """The mart load job; returns the published fact table."""
+def load_mart(spark: SparkSession, data_dir: str, mart_root: str | None = None,
+              period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """The mart load job; returns the published fact table.
+
+    Loads into one ``mart_root`` build on each other: each starts from what the last one published.
+    """
     store = MartStore(spark, mart_root or new_run_folder(spark, "mart"))
-    acc = kpi.materialized(spark, data_dir)
-    kpis = kpi.run_kpi_job(acc, new_run_folder(spark, "curated") + "/property_month_kpis")
-    return run_load(spark, existing_mart(spark, data_dir), acc.properties, kpis, store).facts
+    acc = kpi.materialized(spark, data_dir, period)
+    kpis = kpi.run_kpi_job(acc, new_run_folder(spark, "curated") + "/property_month_kpis", period)
+    return run_load(spark, current_mart(store, data_dir), acc.properties, kpis, store).facts
+
+
+def mart_backfill(spark: SparkSession, data_dir: str, span: Period = BACKFILL_SPAN, mart_root: str | None = None) -> DataFrame:
+    """Loads the mart month by month, oldest first, each load on top of the one published before it.
+
+    The extracts are validated once for the whole span. A month's load reads only the
+    orders and readings of that month, so its cost doesn't grow with the span. A load
+    that breaks a constraint ends the job; the months before it stay published.
+    """
+    store = MartStore(spark, mart_root or new_run_folder(spark, "mart"))
+    acc = kpi.materialized(spark, data_dir, span)
+    for month in span.months():
+        of_month = replace(
+            acc,
+            work_orders=acc.work_orders.filter(F.col("opened_date").between(F.lit(month.start), F.lit(month.end))),
+            meter_readings=acc.meter_readings.filter(F.col("reading_month").between(F.lit(month.start), F.lit(month.end))),
+        )
+        kpis = written_tables(spark, "kpis")(kpi.compute_kpis(of_month, month), "property_month_kpis")
+        run_load(spark, current_mart(store, data_dir), acc.properties, kpis, store)
+    return current_mart(store, data_dir).facts
 
 
 def conform_fact(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from estatepulse.operators import mart as M
 from estatepulse.operators.quality import validate
 from estatepulse.plans import kpi, mart
 from estatepulse.plans.ingest import ingest
+from estatepulse.plans.validation import require_all_rows_written
 from estatepulse.schema import DEFAULT_PERIOD, Period
 from estatepulse.session import new_run_folder, new_run_id, written_tables
 from estatepulse.sources import curated
@@ -31,12 +32,13 @@ def full_refresh(spark: SparkSession, data_dir: str, output_root: str | None = N
     raw, _manifest = ingest(spark, data_dir, f"{root}/manifest")
     run = validate(raw, new_run_id(), period, materialize=written_tables(spark, "ledgers"))
     write_validation_outputs(run, f"{root}/quality")
+    require_all_rows_written(run.raw, f"{root}/quality")
     staged = kpi.Accepted(
         **{name: read_staging(spark, f"{root}/quality", name) for name in kpi.KPI_TABLES}
     )
     kpis = kpi.run_kpi_job(staged, f"{root}/curated/property_month_kpis", period)
     store = MartStore(spark, f"{root}/mart")
-    loaded = mart.run_load(spark, mart.existing_mart(spark, data_dir), staged.properties, kpis, store)
+    loaded = mart.run_load(spark, mart.current_mart(store, data_dir), staged.properties, kpis, store)
     reconciliation = M.reconcile_rows(kpis, loaded.facts, period)
     # Mart keys of properties absent from this run stay in the mart; every curated
     # row must be in the mart and agree, except intensity derived from rounded amounts.
@@ -114,7 +116,11 @@ def incremental_refresh(before: kpi.Accepted, after: kpi.Accepted, curated_path:
     )
     # Stored before the month folders are replaced, since it reads some of them.
     rewritten = scratch(rewritten, "rewritten")
+    emptied = months.intersect(stored.select("month")).subtract(rewritten.select("month"))
+    # Listed before the stored table changes; dynamic overwriting leaves months without new rows alone.
+    emptied = scratch(emptied, "emptied")
     curated.overwrite_months(rewritten, curated_path)
+    curated.empty_months(emptied, curated_path)
     return curated.read_curated(spark, curated_path)
 
 

@@ -186,6 +186,25 @@ def quarantine_split(spark: SparkSession, data_dir: str, run_id: str | None = No
     return expand_counted(prof.union_all(frames), COPIES)
 
 
+def quarantine_rows(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
+    """Every quarantined raw row as it was delivered, with its codes, for its owner to correct.
+
+    The five tables share one frame; columns that a table doesn't have are NULL.
+    """
+    run = run_validation(spark, data_dir, run_id, materialize=written_tables(spark, "ledgers"))
+    columns = list(dict.fromkeys(c for s in SOURCES for c in s.columns))
+    frames = []
+    for spec in SOURCES:
+        own = [F.col(c) if c in spec.columns else F.lit(None).cast("string").alias(c) for c in columns]
+        frames.append(run.quarantined_rows(spec.name).select(F.lit(spec.name).alias("table_name"), *own, "reason_code", "run_id"))
+    return prof.union_all(frames)
+
+
+def rejection_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Properties and units at fault for the rejection of rows below them."""
+    return run_validation(spark, data_dir, materialize=written_tables(spark, "ledgers")).rejection_causes()
+
+
 def table_summary(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
     """Input, accepted, quarantined and duplicate counts per table, without writing outputs."""
     run = run_validation(spark, data_dir, run_id)
@@ -235,14 +254,23 @@ def rule_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return prof.rule_counts(run_validation(spark, data_dir))
 
 
-def quality_summary(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
-    run = run_validation(spark, data_dir, run_id)
+def quality_summary(spark: SparkSession, data_dir: str, run_id: str | None = None, path: str | None = None) -> DataFrame:
+    """Writes the summary of a validation run as JSON and returns it; fails if it leaves out raw rows."""
+    path = path or new_run_folder(spark, "quality_summary")
+    run = run_validation(spark, data_dir, run_id, materialize=written_tables(spark, "ledgers"))
     summary = prof.quality_summary(run)
-    checks.require_empty(
-        summary.filter(F.col("input_rows") != F.col("accepted_rows") + F.col("quarantined_rows")),
-        "input rows differ from accepted plus quarantined rows",
-    )
-    return summary
+    summary.coalesce(1).write.mode("overwrite").json(path)
+    written = spark.read.schema(summary.schema).json(path)
+    require_all_rows_summarised(run.raw, written)
+    return written
+
+
+def require_all_rows_summarised(raw: dict[str, DataFrame], summary: DataFrame) -> None:
+    """Fails unless accepted and quarantined rows add up to the rows counted in the raw tables."""
+    counted = prof.union_all([df.agg(F.count(F.lit(1)).alias("n")).withColumn("table_name", F.lit(name)) for name, df in raw.items()])
+    both = counted.join(summary, "table_name", "left")
+    adds_up = (F.col("n") == F.col("input_rows")) & (F.col("n") == F.col("accepted_rows") + F.col("quarantined_rows"))
+    checks.require_empty(both.filter(~F.coalesce(adds_up, F.lit(False))), "input rows differ from accepted plus quarantined rows")
 
 
 def sla_flags(spark: SparkSession, data_dir: str) -> DataFrame:

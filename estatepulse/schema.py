@@ -136,5 +136,14 @@ class Period:
             self.last_month.month - self.first_month.month
         ) + 1
 
+    def months(self) -> list[Period]:
+        """The calendar months from the first to the last, each as a period of its own."""
+        found, first = [], self.first_month
+        while first <= self.last_month:
+            following = (first + dt.timedelta(days=31)).replace(day=1)
+            found.append(Period(first, following - dt.timedelta(days=1)))
+            first = following
+        return found
+
 
 DEFAULT_PERIOD = Period()

@@ -36,6 +36,14 @@ def overwrite_months(kpis: DataFrame, path: str) -> None:
     )
 
 
+def empty_months(months: DataFrame, path: str) -> None:
+    """Leaves the folders of ``months`` without rows; there are only as many as the period has."""
+    spark = months.sparkSession
+    schema = StructType([f for f in curated_schema(spark, path).fields if f.name != "month"])
+    for row in months.select("month").distinct().collect():
+        spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{path}/month={row.month}")
+
+
 def read_curated(
     spark: SparkSession, path: str, first_month: dt.date | None = None, last_month: dt.date | None = None
 ) -> DataFrame:
