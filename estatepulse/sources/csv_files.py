@@ -99,6 +99,11 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
     return records.filter("NOT is_header").select(row.alias("row")).select(*[F.col("row")[name].alias(name) for name in names])
 
 
+def _one_slash(file: str) -> Column:
+    """A path with a single slash after its scheme; Spark writes local paths with one or three."""
+    return F.regexp_replace(file, "^([^/:]+):/+", "$1:/").alias(file)
+
+
 def check_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """One row per CSV delivery of a folder: file_name, table_name, status, missing_columns and row_count.
 
@@ -106,19 +111,21 @@ def check_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     'empty' or 'ok'. Cells missing at a record's end are empty text. Names begin with
     their table's; other files in the folder are left out.
     """
-    # The listing keeps files without a single byte.
-    listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder).select(F.col("_metadata.file_path").alias("file"))
+    # Scans leave out files without a single byte, but Spark's listing has them.
+    names = spark.read.option("recursiveFileLookup", "true").text(folder).inputFiles()
+    listed = spark.createDataFrame([(name,) for name in names], "file string").select(_one_slash("file"))
+    name = F.regexp_extract("file", r"([^/=]+)(?:/part-[^/]*)?$", 1)
     header, is_row = F.col("record"), ~F.col("is_header")
     found = csv_records(spark, folder).groupBy("file").agg(
         F.max(F.when(F.col("is_header"), header)).alias("header"),
         F.max(F.when(is_row, n_cells(header))).alias("most_cells"),
         F.count_if(is_row).alias("n_rows"),
         F.bool_and("is_closed").alias("is_closed"),
-    )
+    ).withColumn("file", _one_slash("file"))
     tables = {s.name: s.columns for s in SOURCES}
     required = F.create_map(*[part for name, columns in tables.items() for part in (F.lit(name), F.array(*map(F.lit, columns)))])
     per_file = listed.join(found, "file", "left").select(
-        F.regexp_extract("file", r"([^/=]+)(?:/part-[^/]*)?$", 1).alias("file_name"),
+        F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))).alias("file_name"),
         cells_of(F.coalesce("header", F.lit(""))).alias("names"),
         F.coalesce(~F.col("is_closed") | (F.col("most_cells") > n_cells(F.col("header"))), F.lit(False)).alias("is_damaged"),
         F.coalesce("n_rows", F.lit(0)).alias("n_rows"),

@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatepulse.schema import SOURCES
+from estatepulse.sources.csv_files import read_csv
 
+#: For CSV files that the library has written itself.
 CSV_OPTIONS = {
     "header": "true",
     "inferSchema": "false",
@@ -21,8 +23,7 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
     "mode": "PERMISSIVE",
-    # Quoted cells may hold line breaks. Each file is then one split, so large
-    # exports should arrive as several part files.
+    # Quoted cells may hold line breaks.
     "multiLine": "true",
 }
 
@@ -42,8 +43,8 @@ def extract_path(folder: str, table: str, fmt: str) -> str:
 def read_extract(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """One raw extract with every column as text."""
     if fmt == "csv":
-        df = spark.read.options(**CSV_OPTIONS).csv(path)
-    elif fmt == "parquet":
+        return read_csv(spark, path)
+    if fmt == "parquet":
         df = spark.read.parquet(path)
     else:
         raise ValueError(f"unsupported extract format: {fmt}")

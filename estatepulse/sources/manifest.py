@@ -13,11 +13,13 @@ import datetime as dt
 import hashlib
 import posixpath
 
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from estatepulse.schema import SOURCES, SourceTable
+from estatepulse.sources.csv_files import check_deliveries
 from estatepulse.sources.extracts import extract_path, read_extract
 
 
@@ -36,28 +38,19 @@ STATUS_SCHEMA = StructType(
 
 def contract_status(spark: SparkSession, path: str, spec: SourceTable, fmt: str) -> tuple[str, list[str]]:
     """('ok' | 'missing_file' | 'unreadable' | 'missing_columns' | 'empty', missing names)."""
-    from pyspark.errors import AnalysisException
-
     try:
+        if fmt == "csv":
+            found = check_deliveries(spark, path).first()
+            return found.status, found.missing_columns
         df = read_extract(spark, path, fmt)
-        columns = df.columns
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return "missing_file", []
-        return "unreadable", []
-    except Exception:
-        return "unreadable", []
-    if fmt == "csv" and not columns:
-        return "empty", []
-    missing = sorted(set(spec.columns) - set(columns))
-    if missing:
-        return "missing_columns", missing
-    try:
-        if df.isEmpty():
-            return "empty", []
-    except Exception:
+        missing = sorted(set(spec.columns) - set(df.columns))
+        if missing:
+            return "missing_columns", missing
+        return ("empty" if df.isEmpty() else "ok"), []
+    except AnalysisException as error:
+        return ("missing_file" if error.getCondition() == "PATH_NOT_FOUND" else "unreadable"), []
+    except PySparkException:
         return "unreadable", []
-    return "ok", []
 
 
 def source_contract_check(spark: SparkSession, folder: str, fmt: str = "parquet") -> DataFrame:
