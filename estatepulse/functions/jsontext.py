@@ -32,7 +32,7 @@ def _escape_unit(unit: Column) -> Column:
         expr = expr.when(unit == hex_unit, F.lit(text))
     return (
         expr.when(code < 0x20, F.concat(F.lit("\\u"), F.lower(unit)))
-        .when(code < 0x80, F.chr(code))
+        .when(code < 0x7F, F.chr(code))
         .otherwise(F.concat(F.lit("\\u"), F.lower(unit)))
     )
 

@@ -46,7 +46,7 @@ def profile_table(raw: DataFrame, table: str) -> DataFrame:
     )
 
 
-def approx_profile_table(raw: DataFrame, table: str, rsd: float = 0.02) -> DataFrame:
+def approx_profile_table(raw: DataFrame, table: str, rsd: float = 0.01) -> DataFrame:
     """Like ``profile_table`` but with an approximate distinct count (HyperLogLog++) per column."""
     cols = raw.columns
     aggs = [F.count(F.lit(1)).alias("row_count")]
