@@ -128,7 +128,7 @@ def test_json_text_matches_python(spark):
 
     from estatepulse.functions.jsontext import json_array
 
-    samples = ['plain', 'quo"te', "back\\slash", "tab\tnew\nline", "é ü", "\U0001F600", "\x01ctl", ""]
+    samples = ['plain', 'quo"te', "back\\slash", "tab\tnew\nline", "é ü", "\U0001F600", "\x01ctl", "del\x7f", ""]
     df = spark.createDataFrame([(s,) for s in samples], "s string")
     got = [r[0] for r in df.select(json_array(F.col("s"), F.lit("b"))).collect()]
     assert got == [json.dumps([s, "b"]) for s in samples]
