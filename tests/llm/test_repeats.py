@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter
 from itertools import combinations
@@ -116,3 +117,36 @@ def test_longer_lines_may_differ_by_words(spark, vocabulary):
     lines = [" ".join(words), " ".join(changed), " ".join(rewritten), "Terms of use apply", "Terms of use apply.", "Terms of sale apply"]
     found = line_dedup.line_classes(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")).collect()
     assert {r.first_doc_id: r.n_links for r in found} == {0: 1, 1: 1, 2: 0, 3: 1, 4: 1, 5: 0}
+
+
+def test_no_near_line_is_missed(spark, vocabulary):
+    dice = random.Random(9)
+
+    def apart(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            row, last = [i], row
+            for j, y in enumerate(b, 1):
+                row.append(min(last[j] + 1, row[-1] + 1, last[j - 1] + (x != y)))
+        return row[-1]
+
+    lines = set()
+    for n_words in (4, 7, 8, 15, 16, 31, 33, 63, 66, 130):
+        words = [dice.choice(vocabulary) for _ in range(n_words)]
+        for edits in range(10):
+            changed = list(words)
+            for _ in range(edits):
+                place = dice.randrange(len(changed))
+                changed[place : place + dice.randint(0, 1)] = dice.choice(([], ["ab"], [changed[place][:-1] + "x"]))
+            lines.add(" ".join(changed))
+    want = set()
+    for a, b in combinations(sorted(lines), 2):
+        short, long = sorted((a.split(" "), b.split(" ")), key=len)
+        words = max([edits for low, edits in line_dedup.BANDS if len(short) >= low], default=0)
+        if len(long) - len(short) <= words and apart(short, long) <= words:
+            if len(short) >= line_dedup.BANDS[-1][0] or apart(a, b) <= min(len(a), len(b)) // line_dedup.CHARS_PER_EDIT:
+                want.add(frozenset((a, b)))
+    rows = line_dedup.line_rows(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string"))
+    line_of = {r.line_id: r.line for r in rows.collect()}
+    found = {frozenset((line_of[r.a], line_of[r.b])) for r in line_dedup.line_links(rows).collect()}
+    assert found == want and len(want) > 50
