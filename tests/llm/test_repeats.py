@@ -150,3 +150,24 @@ def test_no_near_line_is_missed(spark, vocabulary):
     line_of = {r.line_id: r.line for r in rows.collect()}
     found = {frozenset((line_of[r.a], line_of[r.b])) for r in line_dedup.line_links(rows).collect()}
     assert found == want and len(want) > 50
+
+
+def test_lines_are_compared_between_their_first_and_last_difference(spark, vocabulary):
+    words = vocabulary[:40]
+    many = [f"{w}{i}" for i in range(3) for w in vocabulary[:100]]
+    pairs = [
+        (words, [*words[:20], "of", *words[20:]], True),
+        (words[:20] + words[21:], words, True),
+        (words, [*words[1:], words[0]], True),
+        (words, words[::-1], False),
+        (["a", "b", "a", "b"], ["a", "b", "a", "b", "a"], False),
+        (many, [*many[150:160], *many[10:150], *many[:10], *many[160:]], False),
+        (["word", *many[1:]], [*many, "word"], True),
+    ]
+    rows = [(" ".join(a), " ".join(b), near) for a, b, near in pairs] + [("\t".join(words), " ".join(words), False)]
+    found = spark.createDataFrame(rows, "a string, b string, wanted boolean")
+    found = found.select("wanted", line_dedup.near(found.a, found.b).alias("near")).collect()
+    assert [r.near for r in found] == [r.wanted for r in found]
+    parted = spark.createDataFrame([(words, words)], "a array<string>, b array<string>")
+    part = parted.select(line_dedup.differing_words(parted.a, parted.b).alias("part")).first().part
+    assert (part.a, part.b) == ([], [])
