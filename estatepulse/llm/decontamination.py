@@ -25,8 +25,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.keyfilter import key_filter, may_match
 from .components import saved
-from .keyfilter import key_filter, may_match
 from .texts import documents, hashed_words, mixed, utf8_column
 
 #: 1 marks a position that counts.
