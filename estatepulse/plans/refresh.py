@@ -127,8 +127,8 @@ def incremental_refresh(before: kpi.Accepted, after: kpi.Accepted, curated_path:
 def incremental_kpi_refresh_from(spark: SparkSession, earlier: dict[str, DataFrame],
                                  combined: dict[str, DataFrame], period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Runs the earlier batch fully, then refreshes incrementally with the combined batches."""
-    before = kpi.Accepted.of(validate(earlier, new_run_id(), period, materialize=written_tables(spark, "ledgers")))
-    after = kpi.Accepted.of(validate(combined, new_run_id(), period, materialize=written_tables(spark, "ledgers")))
+    before = kpi.accepted_from(spark, earlier, period=period)
+    after = kpi.accepted_from(spark, combined, period=period)
     path = new_run_folder(spark, "curated") + "/property_month_kpis"
     curated.write_curated(kpi.compute_kpis(before, period), path)
     return incremental_refresh(before, after, path, period)
