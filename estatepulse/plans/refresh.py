@@ -52,8 +52,10 @@ def full_refresh(spark: SparkSession, data_dir: str, output_root: str | None = N
 
 
 def changed_rows(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Rows present on one side only (set difference both ways)."""
-    return before.subtract(after).unionByName(after.subtract(before))
+    """Rows present on one side only, each once; both sides are shuffled once."""
+    sides = before.withColumn("_side", F.lit(0)).unionByName(after.withColumn("_side", F.lit(1)))
+    seen = sides.groupBy(before.columns).agg(F.min("_side").alias("_first"), F.max("_side").alias("_last"))
+    return seen.filter("_first = _last").select(before.columns)
 
 
 def touched_property_months(before: kpi.Accepted, after: kpi.Accepted, period: Period) -> DataFrame:
