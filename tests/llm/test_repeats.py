@@ -152,6 +152,18 @@ def test_no_near_line_is_missed(spark, vocabulary):
     assert found == want and len(want) > 50
 
 
+def test_large_group_of_near_lines_needs_few_comparisons(spark, vocabulary, monkeypatch):
+    words, others = vocabulary[:40], vocabulary[100:108]
+    lines = [" ".join([*words[:i], f"new{i}", *words[i + 1 :]]) for i in range(40)] + [" ".join([*words[:i], *words[i + 1 :]]) for i in range(40)]
+    lines += [" ".join([*others[:i], f"{others[i]}s", *others[i + 1 :]]) for i in range(8)] + [" ".join(words[:12]), " ".join(words[20:])]
+    rows = line_dedup.line_rows(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")).select("line_id", "line")
+    wanted = {tuple(r) for r in components(line_dedup.line_links(rows)).collect()}
+    compared, near_pairs = [], line_dedup.near_pairs
+    monkeypatch.setattr(line_dedup, "near_pairs", lambda pairs, texts: compared.append(pairs.count()) or near_pairs(pairs, texts))
+    assert {tuple(r) for r in line_dedup.near_classes(rows).collect()} == wanted
+    assert len(wanted) == 88 and sum(compared) < 80 * 79 / 2 / 3
+
+
 def test_lines_are_compared_between_their_first_and_last_difference(spark, vocabulary):
     words = vocabulary[:40]
     many = [f"{w}{i}" for i in range(3) for w in vocabulary[:100]]
