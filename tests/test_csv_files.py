@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import csv
 
+import pyarrow as pa
 import pytest
 
-from estatepulse.sources.csv_files import check_deliveries, read_csv
+from estatepulse.sources.csv_files import _records_of_ranges, check_deliveries, read_csv
 
 HEADER = ["property_id", "property_name", "city"]
 CELLS = ["plain", "", 'say "hi"', "a,b", "two\nlines", "three\r\n\nlines", '"', "Zoë ", ' ,"\n', "x" * 150 + "\n" * 30]
@@ -49,3 +50,14 @@ def test_faults_are_named(spark, tmp_path, small_ranges):
         (tmp_path / name).write_text(text, encoding="utf-8", newline="")
     got = {r.file_name: (r.status, r.missing_columns, r.row_count) for r in check_deliveries(spark, str(tmp_path)).collect()}
     assert got == {name: want for name, (_, want) in files.items() if want}
+
+
+def test_the_task_that_reads_a_range_joins_its_lines():
+    texts = ["a", 'b,"c', "d", 'e"', '"f"', 'g,"h', "i"]
+    rows = [{"file": f, "range": 0, "line": t, "is_odd": t.count('"') % 2 == 1, "begins_open": f == "y"} for f in "xy" for t in texts]
+    wanted = [("x", 1, "a", False), ("x", 2, 'b,"c\nd\ne"', False), ("x", 3, '"f"', False), ("x", 4, 'g,"h\ni', True)]
+    wanted += [("y", 0, 'a\nb,"c', True), ("y", 1, "d", False), ("y", 2, 'e"\n"f"\ng,"h', False), ("y", 3, "i", False)]
+    for size in range(1, len(rows) + 1):
+        batches = pa.Table.from_pylist(rows).to_batches(max_chunksize=size)
+        found = [(r["file"], r["number"], r["text"], r["is_odd"]) for b in _records_of_ranges(iter(batches)) for r in b.to_pylist()]
+        assert sorted(found) == wanted
